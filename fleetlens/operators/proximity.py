@@ -134,3 +134,44 @@ def close_pairs(samples: DataFrame, eps: float = 1.0) -> DataFrame:
              .where(within_square(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y"), eps))
              .select("tick", "robot_a", "robot_b", "a_x", "a_y", "b_x", "b_y"))
     return kept.unionByName(extra)
+
+
+def square_candidates(queries: DataFrame, others: DataFrame, half: float) -> DataFrame:
+    """Pairs (query, other) at the same tick less than ``half`` apart on both axes.
+
+    Both inputs have robot_id, tick, x_coord, y_coord with finite coordinates
+    below the grid limit.  Returns tick, robot_id, other_id, distance
+    (Euclidean).  Queries are copied into the 1-4 grid cells their square
+    touches; the others sit in their own cell.
+    """
+    half = float(half)
+    cell = 2.0 * half * (1.0 + _MARGIN)
+    reach = half * (1.0 + _MARGIN)
+
+    def span(c):
+        lo = F.floor((F.col(c) - F.lit(reach)) / F.lit(cell)).cast("bigint")
+        hi = F.floor((F.col(c) + F.lit(reach)) / F.lit(cell)).cast("bigint")
+        return F.sequence(lo, hi)
+
+    probe = (queries.withColumn("cx", F.explode(span("x_coord")))
+             .withColumn("cy", F.explode(span("y_coord")))
+             .select("tick", "cx", "cy", "robot_id", F.col("x_coord").alias("ax"),
+                     F.col("y_coord").alias("ay")))
+    home = others.select("tick",
+                         F.floor(F.col("x_coord") / F.lit(cell)).cast("bigint").alias("cx"),
+                         F.floor(F.col("y_coord") / F.lit(cell)).cast("bigint").alias("cy"),
+                         F.col("robot_id").alias("other_id"),
+                         F.col("x_coord").alias("bx"), F.col("y_coord").alias("by"))
+    j = (probe.join(home, ["tick", "cx", "cy"])
+         .where(F.col("robot_id") != F.col("other_id"))
+         .where(within_square(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), half)))
+    from fleetlens.functions.geometry import euclidean
+    return j.select("tick", "robot_id", "other_id",
+                    euclidean(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")).alias("distance"))
+
+
+def grid_safe(half: float):
+    """Rows whose coordinates are finite and small enough for a grid of ``half``."""
+    lim = F.lit(_GRID_LIMIT * float(half))
+    return (is_finite(F.col("x_coord")) & is_finite(F.col("y_coord"))
+            & (F.abs(F.col("x_coord")) < lim) & (F.abs(F.col("y_coord")) < lim))
