@@ -37,13 +37,30 @@ REJECTS = StructType([
     StructField("reason", StringType(), False),
 ])
 
+# Robots added by registry appends, with the landed line each came from.
+ROBOT_ADDITIONS = StructType([
+    StructField("robot_id", LongType(), False),
+    StructField("name", StringType(), False),
+    StructField("path", StringType(), False),
+    StructField("line_no", LongType(), False),
+])
+
 STORED = {
     "robots": ROBOTS,
     "trajectories": TRAJECTORIES,
     "target_intervals": TARGET_INTERVALS,
 }
 
+# Audit tables kept next to the stored tables.
+AUDIT = {
+    "rejects": REJECTS,
+    "robot_rejects": REJECTS,
+    "trajectory_rejects": REJECTS,
+    "interval_rejects": REJECTS,
+    "robot_additions": ROBOT_ADDITIONS,
+}
+
 LANDED = ("robot_csv_lines", "trajectory_csv_lines", "interval_csv_lines")
 
 __all__ = ["ROBOTS", "TRAJECTORIES", "TARGET_INTERVALS", "CSV_LINES", "REJECTS",
-           "STORED", "LANDED", "BooleanType", "DoubleType"]
+           "STORED", "AUDIT", "LANDED", "ROBOT_ADDITIONS", "BooleanType", "DoubleType"]
