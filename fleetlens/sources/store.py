@@ -143,3 +143,42 @@ def ensure_tables(spark: SparkSession, store: str) -> None:
     for name, schema in list(schemas.STORED.items()) + list(schemas.AUDIT.items()):
         if current(spark, store, name) is None:
             replace(spark, store, name, spark.createDataFrame([], schema))
+
+
+def parts_before(spark: SparkSession, store: str, table: str, batch_id: str) -> list[str]:
+    """Data folders published before batch ``batch_id`` (all of them if it is not published)."""
+    c = current(spark, store, table)
+    if c is None:
+        return []
+    part = c.get("batches", {}).get(batch_id)
+    return c["parts"] if part is None else c["parts"][:c["parts"].index(part)]
+
+
+def read_parts(spark: SparkSession, table: str, parts: list[str]) -> DataFrame:
+    schema = schemas.STORED.get(table) or schemas.AUDIT[table]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
+
+
+def replace_with_marker(spark: SparkSession, store: str, table: str, df: DataFrame,
+                        marker: str) -> None:
+    """Replace a result table and record ``marker`` (the last applied batch) in its commit."""
+    part = f"{table_dir(store, table)}/data-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(part)
+    prev = current(spark, store, table)
+    entry = {"version": (prev["version"] + 1) if prev else 1, "parts": [part], "batches": {},
+             "applied": marker}
+    _publish(spark, store, table, entry)
+
+
+def applied_marker(spark: SparkSession, store: str, table: str) -> str | None:
+    return (current(spark, store, table) or {}).get("applied")
+
+
+def read_any(spark: SparkSession, store: str, table: str, schema) -> DataFrame:
+    """Current version of a table with a caller-given schema (empty if never written)."""
+    c = current(spark, store, table)
+    if c is None or not c["parts"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*c["parts"])
