@@ -22,10 +22,10 @@ def _lines(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def batch_fingerprint(lines: DataFrame) -> str:
-    """A content id for a landed batch: distinct line count and an order-free hash sum."""
-    d = lines.dropDuplicates(["path", "line_no"])
+    """A content id for a landed batch: distinct line count and an order-free hash of the lines."""
+    d = lines.select("path", "line_no", "line").distinct()
     row = d.agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.xxhash64("path", "line_no", "line")).alias("h")).collect()[0]
+                F.bit_xor(F.xxhash64("path", "line_no", "line")).alias("h")).collect()[0]
     return f"{row['n']:x}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
