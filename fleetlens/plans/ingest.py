@@ -50,8 +50,8 @@ def load_trajectory_files(spark: SparkSession, path: str, store: str | None = No
     store = store or scratch_path(spark, "store")
     rows, rejects = landed.load_tracks(_lines(spark, path, "trajectory_csv_lines"))
     st.replace(spark, store, "trajectory_rejects", rejects)
-    st.replace(spark, store, "trajectories", rows.drop("path"),
-               cluster_by=["robot_id", "tick"], sort_within=["robot_id", "tick"])
+    # Numbering already range-partitioned and sorted the rows by robot and tick.
+    st.replace(spark, store, "trajectories", rows.drop("path"))
     return st.read(spark, store, "trajectories").orderBy("robot_id", "tick")
 
 
@@ -151,8 +151,7 @@ def rebuild_store(spark: SparkSession, path: str, store: str | None = None) -> D
                .unionByName(i_rej.withColumn("source", F.lit("target_intervals"))))
     st.replace(spark, store, "rejects", rejects.select(*landed.REJECT_COLS))
     st.replace(spark, store, "robots", robots.select("robot_id", "name"), sort_within=["robot_id"])
-    st.replace(spark, store, "trajectories", tracks.drop("path"),
-               cluster_by=["robot_id", "tick"], sort_within=["robot_id", "tick"])
+    st.replace(spark, store, "trajectories", tracks.drop("path"))
     st.replace(spark, store, "target_intervals",
                ivs.select("interval_id", "start_time", "end_time", "event_type"))
     headers = (landed.classify_intervals(_lines(spark, path, "interval_csv_lines"))

@@ -23,7 +23,7 @@ from fleetlens.plans.common import SAMPLES_SQL, load
 # Time bucket width for the run-overlap join of co-presence.
 RUN_BUCKET = 1 << 12
 # Search radii (cm) for nearest neighbours, tried in turn.
-NEIGHBOUR_RADII = (8.0, 128.0, 2048.0, 32768.0)
+NEIGHBOUR_RADII = (64.0, 2048.0, 65536.0)
 
 
 def fleet_close(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
@@ -164,11 +164,13 @@ def nearest_neighbours(samples: DataFrame, radii=NEIGHBOUR_RADII) -> DataFrame:
     pending = queries.where(prox.grid_safe(radii[-1])).checkpoint(eager=True)
     others = s.where(prox.grid_safe(radii[-1]))
     for r in radii:
+        if pending.isEmpty():
+            break
         cand = prox.square_candidates(pending, others, r)
-        top = cand.groupBy("tick", "robot_id").agg(best)
+        top = cand.groupBy("tick", "robot_id").agg(best).checkpoint(eager=True)
         done = top.where(F.col("b.distance") < F.lit(r)).select(
             "robot_id", "tick", F.col("b.other_id").alias("neighbour_id"),
-            F.col("b.distance").alias("distance")).checkpoint(eager=True)
+            F.col("b.distance").alias("distance"))
         settled.append(done)
         pending = pending.join(done, ["robot_id", "tick"], "left_anti").checkpoint(eager=True)
     rest = pending.unionByName(queries.where(~prox.grid_safe(radii[-1])))
