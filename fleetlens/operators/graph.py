@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import cut
+
 
 def _both_ways(edges: DataFrame, key: list[str]) -> DataFrame:
     fwd = edges.select(*key, F.col("robot_a").alias("u"), F.col("robot_b").alias("v"))
@@ -25,20 +27,18 @@ def components_per_tick(edges: DataFrame) -> DataFrame:
     every node repeatedly takes the smallest label among itself and its
     neighbours.
     """
-    e = _both_ways(edges, ["tick"]).distinct().checkpoint(eager=True)
-    labels = (e.groupBy("tick", F.col("u").alias("robot_id"))
-              .agg(F.least(F.min("v"), F.min("u")).alias("group_id"))
-              .checkpoint(eager=True))
+    e = cut(_both_ways(edges, ["tick"]).distinct())
+    labels = cut(e.groupBy("tick", F.col("u").alias("robot_id"))
+                 .agg(F.least(F.min("v"), F.min("u")).alias("group_id")))
     while True:
         offer = (e.join(labels.select("tick", F.col("robot_id").alias("v"),
                                       F.col("group_id").alias("lv")), ["tick", "v"])
                  .groupBy("tick", F.col("u").alias("robot_id")).agg(F.min("lv").alias("offer")))
-        nxt = (labels.join(offer, ["tick", "robot_id"], "left")
-               .select("tick", "robot_id",
-                       F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
-                       (F.coalesce(F.col("offer"), F.col("group_id")) < F.col("group_id"))
-                       .alias("changed"))
-               .checkpoint(eager=True))
+        nxt = cut(labels.join(offer, ["tick", "robot_id"], "left")
+                  .select("tick", "robot_id",
+                          F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
+                          (F.coalesce(F.col("offer"), F.col("group_id")) < F.col("group_id"))
+                          .alias("changed")))
         if nxt.where("changed").limit(1).count() == 0:
             return nxt.drop("changed")
         labels = nxt.drop("changed")
@@ -52,20 +52,18 @@ def earliest_reach(edges: DataFrame, source: int, t0: int) -> DataFrame:
     Returns robot_id, reached_tick.
     """
     spark = edges.sparkSession
-    e = (_both_ways(edges.where(F.col("tick") >= F.lit(int(t0))), ["tick"])
-         .checkpoint(eager=True))
+    e = cut(_both_ways(edges.where(F.col("tick") >= F.lit(int(t0))), ["tick"]))
     reached = spark.createDataFrame([(int(source), int(t0))], "robot_id BIGINT, reached_tick BIGINT")
     while True:
         offer = (e.join(reached.select(F.col("robot_id").alias("u"),
                                        F.col("reached_tick").alias("ru")), "u")
                  .where(F.col("tick") >= F.col("ru"))
                  .groupBy(F.col("v").alias("robot_id")).agg(F.min("tick").alias("offer")))
-        nxt = (reached.join(offer, "robot_id", "full")
-               .select("robot_id",
-                       F.least("reached_tick", "offer").alias("reached_tick"),
-                       (F.col("reached_tick").isNull()
-                        | (F.col("offer") < F.col("reached_tick"))).alias("changed"))
-               .checkpoint(eager=True))
+        nxt = cut(reached.join(offer, "robot_id", "full")
+                  .select("robot_id",
+                          F.least("reached_tick", "offer").alias("reached_tick"),
+                          (F.col("reached_tick").isNull()
+                           | (F.col("offer") < F.col("reached_tick"))).alias("changed")))
         if nxt.where("changed").limit(1).count() == 0:
             return nxt.drop("changed")
         reached = nxt.drop("changed")

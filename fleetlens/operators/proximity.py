@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geometry import is_finite, within_square
+from fleetlens.functions.geometry import euclidean, is_finite, within_square
 from fleetlens.functions.ticks import SCAN_BUCKET
 from fleetlens.operators.sequence import label_runs, with_previous
 
@@ -165,7 +165,6 @@ def square_candidates(queries: DataFrame, others: DataFrame, half: float) -> Dat
     j = (probe.join(home, ["tick", "cx", "cy"])
          .where(F.col("robot_id") != F.col("other_id"))
          .where(within_square(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), half)))
-    from fleetlens.functions.geometry import euclidean
     return j.select("tick", "robot_id", "other_id",
                     euclidean(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")).alias("distance"))
 

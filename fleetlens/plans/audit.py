@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import euclidean, is_valid_position
+from fleetlens.functions.text import fold
 from fleetlens.operators.numbering import dense_number
 from fleetlens.operators.samples import unique_samples as unique_samples_op
 from fleetlens.plans.common import DEFAULT_PAIR, SAMPLES_SQL, load
 
-# White space at the ends of a name, as Unicode defines it.
-_EDGE_SPACE = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]+|[\p{IsWhite_Space}\x{1C}-\x{1F}]+$"
-
 
 def unique_samples(spark: SparkSession, path: str) -> DataFrame:
     """One valid position per robot and tick, the first stored row winning."""
@@ -94,15 +92,10 @@ def resend_conflicts(spark: SparkSession, path: str) -> DataFrame:
             .orderBy("robot_id", "tick"))
 
 
-def normal_name(c):
-    """Trim Unicode white space at both ends, then lower-case."""
-    return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
-
-
 def name_collisions(spark: SparkSession, path: str) -> DataFrame:
     """Registered robots whose names differ only in case or surrounding white space."""
     (robots,) = load(spark, path, "robots")
-    r = robots.withColumn("normal_name", normal_name(F.col("name")))
+    r = robots.withColumn("normal_name", fold(F.col("name")))
     sizes = r.groupBy("normal_name").agg(F.count(F.lit(1)).alias("group_size")).where(
         F.col("group_size") >= 2)
     return (r.join(sizes, "normal_name")

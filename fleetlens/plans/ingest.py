@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.session import scratch_path
+from fleetlens.operators.numbering import dense_number
+from fleetlens.session import cut, scratch_path
 from fleetlens.sources import landed, store as st
 from fleetlens.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def load_robot_registry(spark: SparkSession, path: str, store: str | None = None
     """
     store = store or scratch_path(spark, "store")
     acc, rejects = landed.load_registry(_lines(spark, path, "robot_csv_lines"))
-    acc = acc.checkpoint(eager=True)
+    acc = cut(acc)
     st.replace(spark, store, "robot_rejects", rejects)
     st.replace(spark, store, "robots", acc.select("robot_id", "name"), sort_within=["robot_id"])
     return acc.orderBy("robot_id")
@@ -98,9 +99,7 @@ def load_reconciliation(spark: SparkSession, path: str) -> DataFrame:
               .unionByName(acc.select("path", F.lit("accepted").alias("s")))
               .unionByName(dup.select("path", F.lit("rejected").alias("s"))))
     parts.append(status.withColumn("source", F.lit("robot_csv_lines")))
-    tr = landed.classify_tracks(_lines(spark, path, "trajectory_csv_lines"))
     kept, rej = landed.valid_tracks(_lines(spark, path, "trajectory_csv_lines"))
-    del tr
     parts.append(kept.select("path", F.lit("accepted").alias("s"))
                  .unionByName(rej.select("path", F.lit("rejected").alias("s")))
                  .withColumn("source", F.lit("trajectory_csv_lines")))
@@ -188,7 +187,6 @@ def append_trajectory_batch(spark: SparkSession, path: str, store: str) -> DataF
         new = kept.join(keys, ["robot_id", "tick"], "left_anti").select(
             "robot_id", "path", "tick", "x_coord", "y_coord")
         top = stored.agg(F.max("trajectory_id")).collect()[0][0] or 0
-        from fleetlens.operators.numbering import dense_number
         numbered = dense_number(new, ["robot_id", "path", "tick"], "_n").select(
             (F.col("_n") + F.lit(int(top))).alias("trajectory_id"),
             "robot_id", "tick", "x_coord", "y_coord")
@@ -210,7 +208,7 @@ def append_robot_registry(spark: SparkSession, path: str, store: str) -> DataFra
     if done is None:
         stored = st.read(spark, store, "robots")
         acc, rejects = landed.load_registry(lines, stored)
-        acc = acc.checkpoint(eager=True)
+        acc = cut(acc)
         st.append(spark, store, "robot_rejects", rejects, batch)
         st.append(spark, store, "robots", acc.select("robot_id", "name"), batch)
         done = st.append(spark, store, "robot_additions", acc, batch)

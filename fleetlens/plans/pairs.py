@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.geometry import euclidean
 from fleetlens.functions.ticks import SCAN_BUCKET
 from fleetlens.operators import graph
 from fleetlens.operators import proximity as prox
@@ -19,6 +20,7 @@ from fleetlens.operators.intervals import in_interval
 from fleetlens.operators.samples import unique_samples
 from fleetlens.operators.sequence import consecutive_runs
 from fleetlens.plans.common import SAMPLES_SQL, load
+from fleetlens.session import cut
 
 # Time bucket width for the run-overlap join of co-presence.
 RUN_BUCKET = 1 << 12
@@ -161,20 +163,19 @@ def nearest_neighbours(samples: DataFrame, radii=NEIGHBOUR_RADII) -> DataFrame:
     queries = s.join(busy, "tick", "left_semi")
     best = F.min(F.struct("distance", "other_id")).alias("b")
     settled = []
-    pending = queries.where(prox.grid_safe(radii[-1])).checkpoint(eager=True)
+    pending = cut(queries.where(prox.grid_safe(radii[-1])))
     others = s.where(prox.grid_safe(radii[-1]))
     for r in radii:
         if pending.isEmpty():
             break
         cand = prox.square_candidates(pending, others, r)
-        top = cand.groupBy("tick", "robot_id").agg(best).checkpoint(eager=True)
+        top = cut(cand.groupBy("tick", "robot_id").agg(best))
         done = top.where(F.col("b.distance") < F.lit(r)).select(
             "robot_id", "tick", F.col("b.other_id").alias("neighbour_id"),
             F.col("b.distance").alias("distance"))
         settled.append(done)
-        pending = pending.join(done, ["robot_id", "tick"], "left_anti").checkpoint(eager=True)
+        pending = cut(pending.join(done, ["robot_id", "tick"], "left_anti"))
     rest = pending.unionByName(queries.where(~prox.grid_safe(radii[-1])))
-    from fleetlens.functions.geometry import euclidean
     o = s.select("tick", F.col("robot_id").alias("other_id"), F.col("x_coord").alias("bx"),
                  F.col("y_coord").alias("by"))
     last = (rest.join(o, "tick").where(F.col("robot_id") != F.col("other_id"))

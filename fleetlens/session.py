@@ -58,3 +58,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut(df):
+    """Materialise ``df`` with a reliable checkpoint, cutting its lineage.
+
+    The data goes to the session's shared checkpoint folder, so a lost
+    executor never loses it (unlike a local checkpoint).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

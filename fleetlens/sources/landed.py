@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.parsing import (clean_line, csv_fields, parse_decimal, parse_integer,
                                          unquote)
 from fleetlens.operators.numbering import dense_number
+from fleetlens.session import cut
 
 REJECT_COLS = ["path", "line_no", "raw", "reason"]
 _TRACK_FILE = r"t([0-9]+)\.csv$"
@@ -45,7 +46,7 @@ def _settle(classified: DataFrame) -> DataFrame:
     into the parsing projection and the parse expressions inlined many
     times over.
     """
-    return classified.checkpoint(eager=True)
+    return cut(classified)
 
 
 def _field(i: int) -> Column:
@@ -93,21 +94,21 @@ def first_wins(candidates: DataFrame, taken: DataFrame | None = None):
                  .unionByName(open_.join(names, "name", "left_semi")))
         dup.append(clash.select(*cols).distinct())
         open_ = open_.join(ids, "robot_id", "left_anti").join(names, "name", "left_anti")
-    open_ = open_.checkpoint(eager=True)
+    open_ = cut(open_)
     accepted = []
     while open_.limit(1).count() > 0:
         by_id = open_.groupBy("robot_id").agg(F.min("_o").alias("_oi"))
         by_name = open_.groupBy("name").agg(F.min("_o").alias("_on"))
         ranked = open_.join(by_id, "robot_id").join(by_name, "name")
         winners = ranked.where((F.col("_o") == F.col("_oi")) & (F.col("_o") == F.col("_on")))
-        winners = winners.select(*cols, "_o").checkpoint(eager=True)
+        winners = cut(winners.select(*cols, "_o"))
         accepted.append(winners.select(*cols))
         rest = (open_.join(winners.select("robot_id"), "robot_id", "left_anti")
                 .join(winners.select("name"), "name", "left_anti"))
         losers = open_.join(winners.select("_o"), "_o", "left_anti").join(
             rest.select("_o"), "_o", "left_anti")
         dup.append(losers.select(*cols))
-        open_ = rest.checkpoint(eager=True)
+        open_ = cut(rest)
     spark = candidates.sparkSession
     empty = spark.createDataFrame([], candidates.schema)
     acc = empty
