@@ -95,13 +95,15 @@ def robot_runs(samples: DataFrame, width: int = SCAN_BUCKET) -> DataFrame:
     return runs.groupBy("robot_id", "run_start").agg(F.max("tick").alias("run_end"))
 
 
-def shared_ticks(samples: DataFrame, width: int = SCAN_BUCKET,
-                 run_bucket: int = RUN_BUCKET) -> DataFrame:
+def shared_ticks(samples: DataFrame, width: int = SCAN_BUCKET, run_bucket: int = RUN_BUCKET,
+                 only: DataFrame | None = None) -> DataFrame:
     """Per pair a < b: ticks at which both log, first and last such tick.
 
     Runs of the two robots are joined on the time buckets they cover; each
     overlapping run pair is counted once, in the bucket where its overlap
-    starts.
+    starts.  With ``only`` (robot_a, robot_b) the work is limited to those
+    pairs: each robot's runs are tagged with its listed partners and joined
+    on (partner, bucket), so robots that never meet are never compared.
     """
     runs = robot_runs(samples, width)
     w = F.lit(int(run_bucket))
@@ -111,7 +113,10 @@ def shared_ticks(samples: DataFrame, width: int = SCAN_BUCKET,
                   F.col("run_end").alias("ea"), "b")
     c = ex.select(F.col("robot_id").alias("robot_b"), F.col("run_start").alias("sb"),
                   F.col("run_end").alias("eb"), "b")
-    j = a.join(c, "b").where(F.col("robot_a") < F.col("robot_b"))
+    if only is None:
+        j = a.join(c, "b").where(F.col("robot_a") < F.col("robot_b"))
+    else:
+        j = a.join(only.select("robot_a", "robot_b"), "robot_a").join(c, ["robot_b", "b"])
     os_, oe = F.greatest("sa", "sb"), F.least("ea", "eb")
     j = j.where(os_ <= oe).where(F.floor(os_ / w).cast("bigint") == F.col("b"))
     return j.groupBy("robot_a", "robot_b").agg(
@@ -127,11 +132,19 @@ def co_presence(spark: SparkSession, path: str, scan_bucket: int = SCAN_BUCKET)
 
 def escort_pairs(spark: SparkSession, path: str, eps: float = 1.0, min_shared: int = 100,
                  share: float = 0.5, scan_bucket: int = SCAN_BUCKET) -> DataFrame:
-    """Pairs close on at least ``share`` of the (at least ``min_shared``) ticks both logged."""
+    """Pairs close on at least ``share`` of the (at least ``min_shared``) ticks both logged.
+
+    With ``share`` > 0 only pairs that were close at least once can
+    qualify, so shared ticks are counted for those pairs alone.
+    """
     (traj,) = load(spark, path, "trajectories")
     samples = unique_samples(traj)
-    shared = shared_ticks(samples, scan_bucket).where(F.col("shared_ticks") >= F.lit(int(min_shared)))
     close = pair_close_ticks(prox.close_pairs(samples, eps))
+    if share > 0:
+        shared = shared_ticks(samples, scan_bucket, only=close)
+    else:
+        shared = shared_ticks(samples, scan_bucket)
+    shared = shared.where(F.col("shared_ticks") >= F.lit(int(min_shared)))
     j = shared.join(close, ["robot_a", "robot_b"], "left").select(
         "robot_a", "robot_b", "shared_ticks",
         F.coalesce("close_ticks", F.lit(0)).alias("close_ticks"))
