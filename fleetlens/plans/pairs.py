@@ -171,7 +171,8 @@ def nearest_neighbours(samples: DataFrame, radii=NEIGHBOUR_RADII) -> DataFrame:
     still open after the largest radius, and samples with coordinates the
     grid cannot place, are finished with a join on the tick.
     """
-    s = samples.select("robot_id", "tick", "x_coord", "y_coord")
+    # Every round reads the samples again, so they are materialised once.
+    s = cut(samples.select("robot_id", "tick", "x_coord", "y_coord"))
     busy = s.groupBy("tick").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("tick")
     queries = s.join(busy, "tick", "left_semi")
     best = F.min(F.struct("distance", "other_id")).alias("b")
