@@ -266,3 +266,23 @@ SELECT robot_id, name, 'landing/t' || robot_id || '.csv' AS expected_path FROM r
 WHERE robot_id NOT IN (
   SELECT TRY_CAST(regexp_extract(path, 't([0-9]+)\\.csv$', 1) AS BIGINT)
   FROM trajectory_csv_lines WHERE regexp_matches(path, 't([0-9]+)\\.csv$'))"""
+
+LOAD_TRAJECTORY_FILES_SQL = _LINES_SQL.format(table="trajectory_csv_lines") + """,
+n AS (
+  SELECT path, line_no, vals,
+         TRY_CAST(regexp_extract(path, 't([0-9]+)\\.csv$', 1) AS BIGINT) AS robot_id
+  FROM u WHERE raw <> '' AND len(fields) = 2
+),
+ok AS (
+  SELECT robot_id, path, line_no AS tick,
+         TRY_CAST(trim(vals[1]) AS DOUBLE) AS x_coord, TRY_CAST(trim(vals[2]) AS DOUBLE) AS y_coord
+  FROM n
+  WHERE robot_id IS NOT NULL
+    AND regexp_full_match(vals[1], '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\\s*')
+    AND regexp_full_match(vals[2], '\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\\s*')
+),
+fin AS (SELECT * FROM ok WHERE NOT isnan(x_coord) AND NOT isnan(y_coord)),
+kept AS (SELECT * FROM fin QUALIFY path = min(path) OVER (PARTITION BY robot_id, tick))
+SELECT row_number() OVER (ORDER BY robot_id, path, tick) AS trajectory_id, robot_id, tick,
+       x_coord, y_coord
+FROM kept"""

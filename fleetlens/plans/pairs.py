@@ -304,3 +304,13 @@ reach AS (
 )
 SELECT tick, src AS robot_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
 FROM reach GROUP BY tick, src"""
+
+CONTACT_REACHABILITY_SQL = CLOSE_PAIRS_SQL.replace("WITH samples", "WITH RECURSIVE samples", 1) + """
+, e AS (SELECT tick, robot_a AS u, robot_b AS v FROM close WHERE tick >= 1
+        UNION SELECT tick, robot_b, robot_a FROM close WHERE tick >= 1),
+reach(robot_id, t) AS (
+  SELECT 1::BIGINT, 1::BIGINT
+  UNION
+  SELECT e.v, e.tick FROM reach r JOIN e ON e.u = r.robot_id AND e.tick >= r.t
+)
+SELECT robot_id, min(t) AS reached_tick FROM reach GROUP BY robot_id"""

@@ -165,3 +165,29 @@ CLOSEST_APPROACH_SQL = _pair_sql("""
 , d AS (SELECT tick, a_x, a_y, sqrt(pow(a_x - b_x, 2) + pow(a_y - b_y, 2)) AS distance FROM shared)
 SELECT distance AS min_distance, tick, a_x, a_y, (SELECT count(*) FROM shared) AS shared_ticks
 FROM d ORDER BY distance, tick LIMIT 1""")
+
+
+def _values(pairs) -> str:
+    def q(x):
+        return "'" + x.replace("'", "''") + "'"
+    return ", ".join(f"({q(a)}, {q(b)})" for a, b in pairs)
+
+
+PROXIMITY_EPISODES_MANY_PAIRS_SQL = SAMPLES_SQL + f""",
+listed AS (SELECT DISTINCT * FROM (VALUES {_values(DEFAULT_PAIR_LIST)}) v(name_a, name_b)),
+ids AS (
+  SELECT l.name_a, l.name_b, ra.robot_id AS id_a, rb.robot_id AS id_b
+  FROM listed l JOIN robots ra ON ra.name = l.name_a JOIN robots rb ON rb.name = l.name_b
+  WHERE ra.robot_id <> rb.robot_id
+),
+close AS (
+  SELECT i.name_a, i.name_b, a.tick, a.x_coord AS a_x, a.y_coord AS a_y
+  FROM ids i JOIN samples a ON a.robot_id = i.id_a
+  JOIN samples b ON b.robot_id = i.id_b AND b.tick = a.tick
+  WHERE abs(a.x_coord - b.x_coord) < 1.0 AND abs(a.y_coord - b.y_coord) < 1.0
+),
+g AS (SELECT *, tick - row_number() OVER (PARTITION BY name_a, name_b ORDER BY tick) AS grp FROM close)
+SELECT name_a, name_b, min(tick) AS region_start_time, max(tick) AS region_end_time,
+       min(a_x) AS region_x_min, max(a_x) AS region_x_max, min(a_y) AS region_y_min,
+       max(a_y) AS region_y_max
+FROM g GROUP BY name_a, name_b, grp"""

@@ -17,9 +17,11 @@ CASES = [
     (proximity.proximity_duration, proximity.PROXIMITY_DURATION_SQL),
     (proximity.pair_distance_series, proximity.PAIR_DISTANCE_SERIES_SQL),
     (proximity.closest_approach, proximity.CLOSEST_APPROACH_SQL),
+    (proximity.proximity_episodes_many_pairs, proximity.PROXIMITY_EPISODES_MANY_PAIRS_SQL),
     (speed.segments, speed.SEGMENTS_QUERY_SQL),
     (speed.interval_totals, speed.INTERVAL_TOTALS_SQL),
     (speed.interval_speed, speed.INTERVAL_SPEED_SQL),
+    (speed.interval_speed_report, speed.INTERVAL_SPEED_REPORT_SQL),
     (speed.slow_robot_count_per_interval, speed.SLOW_ROBOT_COUNT_PER_INTERVAL_SQL),
     (speed.event_type_distance, speed.EVENT_TYPE_DISTANCE_SQL),
     (speed.overall_speed, speed.OVERALL_SPEED_SQL),
@@ -56,8 +58,10 @@ CASES = [
     (pairs.interval_close_pairs, pairs.INTERVAL_CLOSE_PAIRS_SQL),
     (pairs.nearest_neighbour_per_tick, pairs.NEAREST_NEIGHBOUR_PER_TICK_SQL),
     (pairs.proximity_groups_per_tick, pairs.PROXIMITY_GROUPS_PER_TICK_SQL),
+    (pairs.contact_reachability, pairs.CONTACT_REACHABILITY_SQL),
     (approx.approx_top_cells, approx.APPROX_TOP_CELLS_SQL),
     (ingest.load_target_intervals, ingest.LOAD_TARGET_INTERVALS_SQL),
+    (ingest.load_trajectory_files, ingest.LOAD_TRAJECTORY_FILES_SQL),
     (ingest.missing_track_files, ingest.MISSING_TRACK_FILES_SQL),
 ]
 
