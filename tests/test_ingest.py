@@ -37,7 +37,7 @@ def _int(s):
     return v if -2**63 <= v < 2**63 else None
 
 
-def reference_registry(path):
+def plain_registry(path):
     ids, names, accepted, rejects = set(), set(), [], {}
     for p, n, raw, f in _lines(path, "robot_csv_lines"):
         if raw == "":
@@ -55,7 +55,7 @@ def reference_registry(path):
     return accepted, rejects
 
 
-def reference_tracks(path):
+def plain_tracks(path):
     valid, rejects = [], {}
     for p, n, raw, f in _lines(path, "trajectory_csv_lines"):
         m = re.search(r"t([0-9]+)\.csv$", p)
@@ -82,7 +82,7 @@ def reference_tracks(path):
     return [(i + 1, r[0], r[2], r[3], r[4]) for i, r in enumerate(kept)], rejects
 
 
-def reference_intervals(path):
+def plain_intervals(path):
     out, rejects = [], {}
     for p, n, raw, f in _lines(path, "interval_csv_lines"):
         if n == 1:
@@ -102,18 +102,18 @@ def reference_intervals(path):
 def test_loaders_match_python(spark, request, folder):
     path = request.getfixturevalue(folder)
     acc, rej = landed.load_registry(read_table(spark, path, "robot_csv_lines"))
-    want_acc, want_rej = reference_registry(path)
+    want_acc, want_rej = plain_registry(path)
     assert sorted(tuple(r) for r in acc.collect()) == sorted(want_acc)
     assert {(r.path, r.line_no): r.reason for r in rej.collect()} == want_rej
 
     rows, trej = landed.load_tracks(read_table(spark, path, "trajectory_csv_lines"))
-    want_rows, want_trej = reference_tracks(path)
+    want_rows, want_trej = plain_tracks(path)
     got = sorted((r.trajectory_id, r.robot_id, r.tick, r.x_coord, r.y_coord) for r in rows.collect())
     assert got == want_rows
     assert {(r.path, r.line_no): r.reason for r in trej.collect()} == want_trej
 
     ivs, irej = landed.load_intervals(read_table(spark, path, "interval_csv_lines"))
-    want_iv, want_irej = reference_intervals(path)
+    want_iv, want_irej = plain_intervals(path)
     assert sorted((r.interval_id, r.start_time, r.end_time, r.event_type) for r in ivs.collect()) == want_iv
     assert {(r.path, r.line_no): r.reason for r in irej.collect()} == want_irej
 
