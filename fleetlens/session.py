@@ -9,18 +9,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "fleetlens") -> SparkSession:
     """A session tuned for the library's plans.
 
     AQE stays on so skewed joins are split and small shuffles coalesced at
-    run time.  On a cluster, pass the cluster's master and a partition
-    count sized so one shuffle partition stays well under executor memory.
+    run time.  On a cluster, pass the cluster's master and either a
+    partition count sized so one shuffle partition stays well under
+    executor memory (about input bytes / 128 MB) or None to keep the
+    cluster's setting; AQE then coalesces partitions that turn out small.
     """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

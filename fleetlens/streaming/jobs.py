@@ -104,11 +104,16 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
     (``improved`` true: it replaces the sample analyses used so far).
     """
     bid = f"b{batch_id}"
-    earlier = canonical(st.read_parts(spark, "trajectories",
-                                      st.parts_before(spark, store, "trajectories", bid)))
+    rows = unique_samples(batch)
+    # Only the logged rows of keys this batch touches matter.  The semi-join
+    # filters the log as it is read; adaptive execution broadcasts the
+    # batch's keys when they prove small at run time.
+    keys = rows.select(*KEY).distinct()
+    logged_before = st.read_parts(spark, "trajectories",
+                                  st.parts_before(spark, store, "trajectories", bid))
+    earlier = canonical(logged_before.join(keys, KEY, "left_semi"))
     part = st.published_batch(spark, store, "trajectories", bid)
     if part is None:
-        rows = unique_samples(batch)
         old = earlier.select(*KEY, F.col("trajectory_id").alias("_old"))
         fresh = (rows.join(old, KEY, "left")
                  .where(F.col("_old").isNull() | (F.col("trajectory_id") < F.col("_old")))
@@ -187,8 +192,9 @@ def stream_activity_windows(spark: SparkSession, path: str, w: int = HOUR,
         before = st.read_parts(spark, "trajectories", st.parts_before(spark, store, "trajectories", bid))
         changes = merge_samples(spark, store, batch, batch_id).where(~F.col("improved"))
         new = changes.withColumn("window_start", window_start(F.col("tick"), w))
+        touched = new.select("robot_id", "window_start").distinct()
         seen = (before.select("robot_id", window_start(F.col("tick"), w).alias("window_start"))
-                .distinct())
+                .join(touched, ["robot_id", "window_start"], "left_semi").distinct())
         new_robots = (new.select("window_start", "robot_id").distinct()
                       .join(seen, ["window_start", "robot_id"], "left_anti")
                       .groupBy("window_start").agg(F.count(F.lit(1)).alias("dr")))

@@ -72,3 +72,25 @@ def test_stream_ingest_equals_batch_load(spark, odd):
     cols = ["robot_id", "tick", "x_coord", "y_coord"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
     assert got.select("trajectory_id").distinct().count() == got.count()
+
+
+def test_stream_registry_equals_batch_append(spark, odd):
+    from fleetlens.sources import store as st
+    folder, out, chunks, schema = _staged_folder(spark, odd, "robot_csv_lines", 3)
+    store = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    _land(spark, out, chunks[0], schema, 0)
+    jobs.stream_registry_appends(spark, folder, store=store)
+    for i, c in enumerate(chunks[1:], start=1):
+        _land(spark, out, c, schema, i)
+    got = jobs.stream_registry_appends(spark, folder, store=store)
+    stored = read_table(spark, odd, "robots")
+    acc, _ = landed.load_registry(read_table(spark, odd, "robot_csv_lines"), stored)
+    want = stored.unionByName(acc.select("robot_id", "name"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    rejects = st.read_any(spark, store, "registry_rejects", landed_rejects_schema())
+    assert rejects.count() > 0
+
+
+def landed_rejects_schema():
+    from fleetlens import schemas
+    return schemas.REJECTS
