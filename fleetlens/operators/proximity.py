@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import euclidean, is_finite, within_square
 from fleetlens.functions.ticks import SCAN_BUCKET
-from fleetlens.operators.sequence import label_runs, with_previous
+from fleetlens.operators.sequence import consecutive_runs
 
 # Relative widening of the grid so rounding in x / cell can never push a
 # close partner outside the probed cells.
@@ -70,10 +70,8 @@ def episodes(close: DataFrame, keys: Sequence[str] = (), width: int = SCAN_BUCKE
     grouping is algebraic and combines map-side.
     """
     keys = list(keys)
-    prev = with_previous(close.select(*keys, "tick", "a_x", "a_y"), keys, "tick", [], width,
-                         prefix="_p_")
-    starts = F.col("_p_tick").isNull() | (F.col("_p_tick") != F.col("tick") - 1)
-    runs = label_runs(prev, keys, "tick", starts, "start_tick", width)
+    runs = consecutive_runs(close.select(*keys, "tick", "a_x", "a_y"), keys, "tick", width,
+                            out="start_tick")
     return (runs.groupBy(*keys, "start_tick").agg(
         F.max("tick").alias("end_tick"),
         F.count(F.lit(1)).alias("ticks"),

@@ -125,8 +125,31 @@ def consecutive_runs(df: DataFrame, keys: Sequence[str], order: str,
     """Label rows with the start of their run of consecutive ``order`` values.
 
     A run is a maximal set of rows at t, t+1, ..., t+k; any missing value
-    ends it.
+    ends it.  One window pass per bucket finds the run starts that the
+    bucket can decide alone (a gap to the previous row in the bucket) and
+    their running maximum; a per-bucket summary then decides whether each
+    bucket's first row starts a run (a gap to the previous bucket's last
+    row) and carries the latest start across buckets.
     """
-    prev = with_previous(df, keys, order, [], width, prefix="_p_")
-    starts = F.col(f"_p_{order}").isNull() | (F.col(f"_p_{order}") != F.col(order) - 1)
-    return label_runs(prev, keys, order, starts, out, width).drop(f"_p_{order}")
+    keys = list(keys)
+    d = _with_bucket(df, order, width)
+    part = keys + ["bucket"]
+    w = Window.partitionBy(*part).orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(order).over(w)
+    d = d.withColumn("_lp", prev)
+    local_start = F.when(F.col("_lp").isNotNull() & (F.col("_lp") != F.col(order) - 1),
+                         F.col(order))
+    d = d.withColumn("_ls", F.max(local_start).over(upto))
+    summary = d.groupBy(*part).agg(F.min(order).alias("_first"), F.max(order).alias("_last"),
+                                   F.max("_ls").alias("_lsmax"))
+    wb = Window.partitionBy(*keys).orderBy("bucket")
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(wb))
+    first_starts = F.col("_prev_last").isNull() | (F.col("_prev_last") != F.col("_first") - 1)
+    summary = (summary.withColumn("_fs", F.when(first_starts, F.col("_first")))
+               .withColumn("_bmax", F.greatest("_lsmax", "_fs")))
+    carry = summary.select(*part, "_fs", F.max("_bmax").over(
+        wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    d = d.join(carry, part, "left")
+    cols = [F.col(c) for c in df.columns if c != "bucket"] + [F.col("bucket")]
+    return d.select(*cols, F.greatest("_ls", "_fs", "_carry").alias(out))

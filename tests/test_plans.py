@@ -31,7 +31,7 @@ def test_no_python_and_keyed_windows(spark, small, query):
             # A window with no partition keys is only allowed over the
             # per-bucket summaries (at most clock / bucket width rows).
             unkeyed = re.search(r"\], \[\], \[", line)
-            assert not unkeyed or re.search(r"_bo|_bmax|_b_", line), line
+            assert not unkeyed or re.search(r"_bo|_bmax|_b_|_last", line), line
 
 
 def test_named_pair_filter_reaches_the_scan(spark, medium):

@@ -64,3 +64,29 @@ def test_partition_count_never_changes_results(spark, medium):
     a = sorted(tracks.continuous_runs(spark, medium).collect())
     b = sorted(tracks.continuous_runs(spark, medium, scan_bucket=977).collect())
     assert a == b
+
+
+def test_runs_property_random_inputs(spark):
+    # Random made-up tick sets per key, checked against a direct Python scan.
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.dictionaries(st.integers(1, 4), st.sets(st.integers(1, 120), min_size=1, max_size=40),
+                           min_size=1, max_size=3),
+           st.sampled_from([1, 2, 5, 16, 1000]))
+    def check(ticks_by_key, width):
+        rows = [(k, t) for k, ts in ticks_by_key.items() for t in ts]
+        df = spark.createDataFrame(rows, "robot_id BIGINT, tick BIGINT")
+        got = {(r.robot_id, r.tick): r.run_start
+               for r in consecutive_runs(df, ["robot_id"], "tick", width).collect()}
+        for k, ts in ticks_by_key.items():
+            start = None
+            prev = None
+            for t in sorted(ts):
+                if prev is None or t != prev + 1:
+                    start = t
+                assert got[(k, t)] == start
+                prev = t
+
+    check()
