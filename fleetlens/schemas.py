@@ -1,7 +1,6 @@
 """Fixed schemas of the stored and landed tables.  Never inferred."""
 
-from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 ROBOTS = StructType([
     StructField("robot_id", LongType(), False),
@@ -61,6 +60,3 @@ AUDIT = {
 }
 
 LANDED = ("robot_csv_lines", "trajectory_csv_lines", "interval_csv_lines")
-
-__all__ = ["ROBOTS", "TRAJECTORIES", "TARGET_INTERVALS", "CSV_LINES", "REJECTS",
-           "STORED", "AUDIT", "LANDED", "ROBOT_ADDITIONS", "BooleanType", "DoubleType"]

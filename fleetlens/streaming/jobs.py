@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.ticks import HOUR, window_start
@@ -38,29 +38,29 @@ from fleetlens.sources.tables import read_table
 KEY = ["robot_id", "tick"]
 
 EXTENT_SCHEMA = StructType([
-    StructField("robot_id", LongType(), False), StructField("max_x", schemas.DoubleType()),
-    StructField("min_x", schemas.DoubleType()), StructField("max_y", schemas.DoubleType()),
-    StructField("min_y", schemas.DoubleType()), StructField("samples", LongType())])
+    StructField("robot_id", LongType(), False), StructField("max_x", DoubleType()),
+    StructField("min_x", DoubleType()), StructField("max_y", DoubleType()),
+    StructField("min_y", DoubleType()), StructField("samples", LongType())])
 WINDOW_SCHEMA = StructType([
     StructField("window_start", LongType(), False), StructField("robots", LongType()),
     StructField("samples", LongType())])
 CLOSE_SCHEMA = StructType([
-    StructField("tick", LongType(), False), StructField("a_x", schemas.DoubleType()),
-    StructField("a_y", schemas.DoubleType()), StructField("b_x", schemas.DoubleType()),
-    StructField("b_y", schemas.DoubleType())])
+    StructField("tick", LongType(), False), StructField("a_x", DoubleType()),
+    StructField("a_y", DoubleType()), StructField("b_x", DoubleType()),
+    StructField("b_y", DoubleType())])
 EPISODE_SCHEMA = StructType([
     StructField("region_start_time", LongType()), StructField("region_end_time", LongType()),
-    StructField("region_x_min", schemas.DoubleType()), StructField("region_x_max", schemas.DoubleType()),
-    StructField("region_y_min", schemas.DoubleType()), StructField("region_y_max", schemas.DoubleType())])
+    StructField("region_x_min", DoubleType()), StructField("region_x_max", DoubleType()),
+    StructField("region_y_min", DoubleType()), StructField("region_y_max", DoubleType())])
 TOTALS_SCHEMA = StructType([
     StructField("interval_id", LongType()), StructField("robot_id", LongType()),
-    StructField("distance", schemas.DoubleType()), StructField("elapsed", LongType()),
+    StructField("distance", DoubleType()), StructField("elapsed", LongType()),
     StructField("segments", LongType())])
 VALID_LINE_SCHEMA = StructType([
     StructField("path", StringType()), StructField("line_no", LongType()),
     StructField("raw", StringType()), StructField("robot_id", LongType()),
-    StructField("tick", LongType()), StructField("x_coord", schemas.DoubleType()),
-    StructField("y_coord", schemas.DoubleType())])
+    StructField("tick", LongType()), StructField("x_coord", DoubleType()),
+    StructField("y_coord", DoubleType())])
 
 
 # ------------------------------------------------------------ plumbing
