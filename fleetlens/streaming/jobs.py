@@ -18,12 +18,13 @@ tick, its robot's interval totals).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fleetlens import schemas
-from fleetlens.functions.ticks import HOUR, window_start
+from fleetlens.functions.geometry import euclidean
+from fleetlens.functions.ticks import HOUR, SCAN_BUCKET, window_start
 from fleetlens.operators import proximity as prox
 from fleetlens.operators.numbering import dense_number
 from fleetlens.operators.samples import unique_samples
@@ -276,12 +277,75 @@ def stream_episodes(spark: SparkSession, path: str, a: str = DEFAULT_PAIR[0],
 
 # ------------------------------------------------------ interval totals
 
+def touched_ranges(ticks: DataFrame, changed: DataFrame, width: int) -> DataFrame:
+    """Per robot and changed bucket, a tick range [lo, hi] holding every segment of ``ticks``
+    that contains a changed tick of the bucket.
+
+    lo is the last tick of ``ticks`` before the bucket (or the bucket's first
+    tick), hi the first one after it (or the bucket's last tick): no row of
+    ``ticks`` lies between lo and the bucket, so a segment reaching out of
+    the bucket ends exactly there.  Only per-bucket minima and maxima are
+    ordered.
+    """
+    w = F.lit(int(width))
+    cb = changed.select("robot_id", F.floor(F.col("tick") / w).cast("bigint").alias("bucket")).distinct()
+    ob = (ticks.groupBy("robot_id", F.floor(F.col("tick") / w).cast("bigint").alias("bucket"))
+          .agg(F.min("tick").alias("_first"), F.max("tick").alias("_last")))
+    u = (ob.withColumn("_changed", F.lit(False))
+         .unionByName(cb.select("robot_id", "bucket", F.lit(None).cast("bigint").alias("_first"),
+                                F.lit(None).cast("bigint").alias("_last"), F.lit(True).alias("_changed"))))
+    before = (Window.partitionBy("robot_id").orderBy(F.col("bucket"), F.col("_changed").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    after = (Window.partitionBy("robot_id").orderBy(F.col("bucket"), F.col("_changed"))
+             .rowsBetween(1, Window.unboundedFollowing))
+    u = u.select("robot_id", "bucket", "_changed",
+                 F.max("_last").over(before).alias("_prev"), F.min("_first").over(after).alias("_next"))
+    return u.where("_changed").select(
+        "robot_id", "bucket",
+        F.coalesce("_prev", F.col("bucket") * w).alias("lo"),
+        F.coalesce("_next", (F.col("bucket") + 1) * w - 1).alias("hi"))
+
+
+def _range_rows(rows: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
+    """Rows inside each range, tagged with the range's bucket (a row may be in several)."""
+    w = F.lit(int(width))
+    spans = ranges.withColumn("_b", F.explode(F.sequence(
+        F.floor(F.col("lo") / w).cast("bigint"), F.floor(F.col("hi") / w).cast("bigint"))))
+    tagged = rows.withColumn("_b", F.floor(F.col("tick") / w).cast("bigint"))
+    return (tagged.join(spans.withColumnRenamed("bucket", "range_bucket"), ["robot_id", "_b"])
+            .where(F.col("tick").between(F.col("lo"), F.col("hi")))
+            .drop("_b", "lo", "hi"))
+
+
+def _touching_segments(in_range: DataFrame, changed: DataFrame, width: int) -> DataFrame:
+    """Segments between consecutive rows of a range that contain one of its changed ticks."""
+    win = Window.partitionBy("robot_id", "range_bucket").orderBy("tick")
+    seg = (in_range.withColumn("prev_tick", F.lag("tick").over(win))
+           .withColumn("prev_x", F.lag("x_coord").over(win))
+           .withColumn("prev_y", F.lag("y_coord").over(win))
+           .where(F.col("prev_tick").isNotNull()))
+    marks = changed.select("robot_id", F.col("tick").alias("_t"),
+                           F.floor(F.col("tick") / F.lit(int(width))).cast("bigint").alias("range_bucket"))
+    hit = (seg.join(marks, ["robot_id", "range_bucket"])
+           .where(F.col("_t").between(F.col("prev_tick"), F.col("tick")))
+           .select("robot_id", "prev_tick", "tick", "prev_x", "prev_y", "x_coord", "y_coord")
+           .distinct())
+    return hit.select("robot_id", "prev_tick", "tick",
+                      euclidean(F.col("x_coord") - F.col("prev_x"),
+                                F.col("y_coord") - F.col("prev_y")).alias("distance"),
+                      (F.col("tick") - F.col("prev_tick")).alias("elapsed"))
+
+
 def stream_interval_totals(spark: SparkSession, path: str, store: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, width: int = SCAN_BUCKET) -> DataFrame:
     """Per interval and robot path length and elapsed ticks, kept current as positions stream in.
 
-    A batch's samples can split existing segments, so the totals of the
-    robots it touched are recomputed from the sample log.
+    A batch's samples can only change segments whose tick range contains
+    one of the changed ticks.  On each side (the samples before the batch,
+    and after it) those segments lie between that side's last sample before
+    and first sample after each changed tick bucket, so only these small
+    neighbourhoods are read again; the totals change by the new segments'
+    sums minus the old ones'.
     """
     store, checkpoint = _paths(spark, store, checkpoint, "totals")
     intervals = read_table(spark, path, "target_intervals")
@@ -289,11 +353,44 @@ def stream_interval_totals(spark: SparkSession, path: str, store: str | None = N
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _applied(spark, store, "totals", batch_id):
             return
-        robots = merge_samples(spark, store, batch, batch_id).select("robot_id").distinct()
-        cur = st.read_any(spark, store, "totals", TOTALS_SCHEMA).join(robots, "robot_id", "left_anti")
-        s = all_samples(spark, store).join(robots, "robot_id", "left_semi")
-        fresh = interval_segment_totals(segments_of(s), intervals)
-        st.replace_with_marker(spark, store, "totals", cur.unionByName(fresh), str(batch_id))
+        bid = f"b{batch_id}"
+        changes = merge_samples(spark, store, batch, batch_id).select(*KEY, "x_coord", "y_coord")
+        robots = changes.select("robot_id").distinct()
+        logged = st.read_parts(spark, "trajectories",
+                               st.parts_before(spark, store, "trajectories", bid)).join(
+            robots, "robot_id", "left_semi")
+        # Old samples are the logged ones; new ones add the batch's changes.
+        old_ranges = touched_ranges(logged.select(*KEY), changes, width)
+        new_ranges = touched_ranges(logged.select(*KEY).unionByName(changes.select(*KEY)),
+                                    changes, width)
+
+        def first_stored(ranges):
+            r = _range_rows(logged, ranges, width)
+            return r.groupBy(*KEY, "range_bucket").agg(
+                F.min_by("x_coord", "trajectory_id").alias("x_coord"),
+                F.min_by("y_coord", "trajectory_id").alias("y_coord"))
+
+        old_in = first_stored(old_ranges)
+        new_in = (first_stored(new_ranges).join(changes.select(*KEY), KEY, "left_anti")
+                  .unionByName(_range_rows(changes, new_ranges, width)
+                               .select(*KEY, "range_bucket", "x_coord", "y_coord")))
+        old_t = interval_segment_totals(_touching_segments(old_in, changes, width), intervals)
+        new_t = interval_segment_totals(_touching_segments(new_in, changes, width), intervals)
+        delta = (new_t.join(old_t.select("interval_id", "robot_id", F.col("distance").alias("od"),
+                                         F.col("elapsed").alias("oe"), F.col("segments").alias("os")),
+                            ["interval_id", "robot_id"], "full")
+                 .select("interval_id", "robot_id",
+                         (F.coalesce("distance", F.lit(0.0)) - F.coalesce("od", F.lit(0.0))).alias("dd"),
+                         (F.coalesce("elapsed", F.lit(0)) - F.coalesce("oe", F.lit(0))).alias("de"),
+                         (F.coalesce("segments", F.lit(0)) - F.coalesce("os", F.lit(0))).alias("ds")))
+        cur = st.read_any(spark, store, "totals", TOTALS_SCHEMA)
+        merged = (cur.join(delta, ["interval_id", "robot_id"], "full")
+                  .select("interval_id", "robot_id",
+                          (F.coalesce("distance", F.lit(0.0)) + F.coalesce("dd", F.lit(0.0))).alias("distance"),
+                          (F.coalesce("elapsed", F.lit(0)) + F.coalesce("de", F.lit(0))).alias("elapsed"),
+                          (F.coalesce("segments", F.lit(0)) + F.coalesce("ds", F.lit(0))).alias("segments"))
+                  .where(F.col("segments") > 0))
+        st.replace_with_marker(spark, store, "totals", merged, str(batch_id))
 
     run(source(spark, path, "trajectories"), apply, checkpoint)
     return st.read_any(spark, store, "totals", TOTALS_SCHEMA).orderBy("interval_id", "robot_id")

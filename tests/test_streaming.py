@@ -33,6 +33,18 @@ def _staged_folder(spark, path, table, pieces):
     return folder, out, [rows[i:i + size] for i in range(0, len(rows), size)], df.schema
 
 
+def _same_rows(got, want):
+    """Equal rows; floating sums may differ in the last bits with summation order."""
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=lambda r: tuple(str(v) for v in r)),
+                    sorted(want, key=lambda r: tuple(str(v) for v in r))):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (g, w)
+            else:
+                assert a == b, (g, w)
+
+
 def _land(spark, out, chunk, schema, i):
     spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(os.path.join(out, f"_tmp{i}"))
     src = os.path.join(out, f"_tmp{i}")
@@ -57,7 +69,7 @@ def test_stream_equals_batch_after_restart(spark, odd, job, batch_query):
         _land(spark, out, c, schema, i)
     got = job(spark, folder, store=store)
     want = batch_query(spark, odd)
-    assert sorted(got.collect()) == sorted(want.collect())
+    _same_rows(got.collect(), want.collect())
 
 
 def test_stream_ingest_equals_batch_load(spark, odd):
@@ -94,3 +106,21 @@ def test_stream_registry_equals_batch_append(spark, odd):
 def landed_rejects_schema():
     from fleetlens import schemas
     return schemas.REJECTS
+
+
+@pytest.mark.parametrize("width", [5, 1000])
+def test_incremental_interval_totals_with_narrow_buckets(spark, odd, width):
+    folder, out, chunks, schema = _staged_folder(spark, odd, "trajectories", 5)
+    store = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    for i, c in enumerate(chunks):
+        _land(spark, out, c, schema, i)
+        if i in (1, 3):
+            jobs.stream_interval_totals(spark, folder, store=store, width=width)
+    got = {(r.interval_id, r.robot_id): r for r in
+           jobs.stream_interval_totals(spark, folder, store=store, width=width).collect()}
+    want = {(r.interval_id, r.robot_id): r for r in speed.interval_totals(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.elapsed, g.segments) == (w.elapsed, w.segments)
+        assert abs(g.distance - w.distance) <= 1e-9 * max(1.0, abs(w.distance))
