@@ -42,6 +42,9 @@ EXTENT_SCHEMA = StructType([
     StructField("robot_id", LongType(), False), StructField("max_x", DoubleType()),
     StructField("min_x", DoubleType()), StructField("max_y", DoubleType()),
     StructField("min_y", DoubleType()), StructField("samples", LongType())])
+BUCKET_EXTENT_SCHEMA = StructType([
+    StructField("robot_id", LongType(), False), StructField("bucket", LongType(), False),
+    *EXTENT_SCHEMA.fields[1:]])
 WINDOW_SCHEMA = StructType([
     StructField("window_start", LongType(), False), StructField("robots", LongType()),
     StructField("samples", LongType())])
@@ -140,32 +143,39 @@ def _paths(spark, store, checkpoint, name):
 # -------------------------------------------------------------- extents
 
 def stream_extents(spark: SparkSession, path: str, store: str | None = None,
-                   checkpoint: str | None = None) -> DataFrame:
+                   checkpoint: str | None = None, width: int = SCAN_BUCKET) -> DataFrame:
     """Keep every registered robot's bounding box current as positions stream in.
 
-    New samples widen their robot's box and add to its count; a robot whose
-    sample was replaced by a better (earlier stored) row is recomputed.
+    Boxes are kept per robot and tick bucket.  New samples widen their
+    bucket's box and add to its count; when a better (earlier stored) row
+    replaces a sample already counted, only that bucket's box is recomputed
+    from the log.  A robot's box is the union of its bucket boxes.
     """
     store, checkpoint = _paths(spark, store, checkpoint, "extents")
+    w = F.lit(int(width))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _applied(spark, store, "extents", batch_id):
             return
-        changes = merge_samples(spark, store, batch, batch_id)
-        redo = changes.where("improved").select("robot_id").distinct()
-        delta = (changes.where(~F.col("improved")).join(redo, "robot_id", "left_anti")
-                 .groupBy("robot_id").agg(
+        changes = merge_samples(spark, store, batch, batch_id).withColumn(
+            "bucket", F.floor(F.col("tick") / w).cast("bigint"))
+        redo = changes.where("improved").select("robot_id", "bucket").distinct()
+        keys = ["robot_id", "bucket"]
+        delta = (changes.where(~F.col("improved")).join(redo, keys, "left_anti")
+                 .groupBy(*keys).agg(
                      F.max("x_coord").alias("dmax_x"), F.min("x_coord").alias("dmin_x"),
                      F.max("y_coord").alias("dmax_y"), F.min("y_coord").alias("dmin_y"),
                      F.count(F.lit(1)).alias("dn")))
-        cur = st.read_any(spark, store, "extents", EXTENT_SCHEMA).join(redo, "robot_id", "left_anti")
-        merged = cur.join(delta, "robot_id", "full").select(
-            "robot_id",
+        cur = st.read_any(spark, store, "extents", BUCKET_EXTENT_SCHEMA).join(redo, keys, "left_anti")
+        merged = cur.join(delta, keys, "full").select(
+            *keys,
             F.greatest("max_x", "dmax_x").alias("max_x"), F.least("min_x", "dmin_x").alias("min_x"),
             F.greatest("max_y", "dmax_y").alias("max_y"), F.least("min_y", "dmin_y").alias("min_y"),
             (F.coalesce("samples", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("samples"))
-        again = (all_samples(spark, store).join(redo, "robot_id", "left_semi")
-                 .groupBy("robot_id").agg(
+        logged = st.read(spark, store, "trajectories").withColumn(
+            "bucket", F.floor(F.col("tick") / w).cast("bigint")).join(redo, keys, "left_semi")
+        again = (canonical(logged).withColumn("bucket", F.floor(F.col("tick") / w).cast("bigint"))
+                 .groupBy(*keys).agg(
                      F.max("x_coord").alias("max_x"), F.min("x_coord").alias("min_x"),
                      F.max("y_coord").alias("max_y"), F.min("y_coord").alias("min_y"),
                      F.count(F.lit(1)).alias("samples")))
@@ -173,8 +183,11 @@ def stream_extents(spark: SparkSession, path: str, store: str | None = None,
 
     run(source(spark, path, "trajectories"), apply, checkpoint)
     robots = read_table(spark, path, "robots")
-    ext = st.read_any(spark, store, "extents", EXTENT_SCHEMA)
-    return (ext.join(robots, "robot_id")
+    boxes = st.read_any(spark, store, "extents", BUCKET_EXTENT_SCHEMA).groupBy("robot_id").agg(
+        F.max("max_x").alias("max_x"), F.min("min_x").alias("min_x"),
+        F.max("max_y").alias("max_y"), F.min("min_y").alias("min_y"),
+        F.sum("samples").alias("samples"))
+    return (boxes.join(robots, "robot_id")
             .select("robot_id", F.col("name").alias("robot_name"), "max_x", "min_x", "max_y",
                     "min_y", "samples").orderBy("robot_id"))
 

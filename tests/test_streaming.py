@@ -124,3 +124,14 @@ def test_incremental_interval_totals_with_narrow_buckets(spark, odd, width):
         g = got[k]
         assert (g.elapsed, g.segments) == (w.elapsed, w.segments)
         assert abs(g.distance - w.distance) <= 1e-9 * max(1.0, abs(w.distance))
+
+
+def test_stream_extents_with_narrow_buckets(spark, odd):
+    folder, out, chunks, schema = _staged_folder(spark, odd, "trajectories", 4)
+    store = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    for i, c in enumerate(chunks):
+        _land(spark, out, c, schema, i)
+        if i == 1:
+            jobs.stream_extents(spark, folder, store=store, width=50)
+    got = jobs.stream_extents(spark, folder, store=store, width=50)
+    _same_rows(got.collect(), extents.robot_extent(spark, odd).collect())
