@@ -130,10 +130,6 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
                     F.coalesce("improved", F.lit(False)).alias("improved")))
 
 
-def all_samples(spark: SparkSession, store: str) -> DataFrame:
-    return canonical(st.read(spark, store, "trajectories"))
-
-
 def _paths(spark, store, checkpoint, name):
     store = store or scratch_path(spark, f"{name}-store")
     checkpoint = checkpoint or f"{store.rstrip('/')}/_stream_checkpoint"
@@ -242,7 +238,7 @@ def _update_close(spark, store, batch, batch_id, ida, idb, eps):
     if ida is None or idb is None or ida == idb:
         fresh = spark.createDataFrame([], CLOSE_SCHEMA)
     else:
-        s = all_samples(spark, store).join(ticks, "tick", "left_semi")
+        s = canonical(st.read(spark, store, "trajectories").join(ticks, "tick", "left_semi"))
         fresh = prox.pair_close(s, ida, idb, eps)
     return cur.unionByName(fresh)
 
