@@ -26,6 +26,7 @@ from fleetlens import schemas
 from fleetlens.functions.geometry import euclidean
 from fleetlens.functions.ticks import HOUR, SCAN_BUCKET, window_start
 from fleetlens.operators import proximity as prox
+from fleetlens.operators.intervals import in_interval
 from fleetlens.operators.numbering import dense_number
 from fleetlens.operators.samples import unique_samples
 from fleetlens.operators.segments import segments_of
@@ -231,7 +232,7 @@ def _pair_stream(spark, path, a, b):
 
 
 def _update_close(spark, store, batch, batch_id, ida, idb, eps):
-    """Refresh the pair's close ticks for the ticks this batch touched."""
+    """Refresh the pair's close ticks for the ticks this batch touched; return (close, ticks)."""
     changes = merge_samples(spark, store, batch, batch_id)
     ticks = changes.select("tick").distinct()
     cur = st.read_any(spark, store, "close", CLOSE_SCHEMA).join(ticks, "tick", "left_anti")
@@ -240,7 +241,32 @@ def _update_close(spark, store, batch, batch_id, ida, idb, eps):
     else:
         s = canonical(st.read(spark, store, "trajectories").join(ticks, "tick", "left_semi"))
         fresh = prox.pair_close(s, ida, idb, eps)
-    return cur.unionByName(fresh)
+    return cur.unionByName(fresh), ticks
+
+
+def _episode_rows(close: DataFrame) -> DataFrame:
+    return prox.episodes(close).select(
+        F.col("start_tick").alias("region_start_time"), F.col("end_tick").alias("region_end_time"),
+        F.col("x_min").alias("region_x_min"), F.col("x_max").alias("region_x_max"),
+        F.col("y_min").alias("region_y_min"), F.col("y_max").alias("region_y_max"))
+
+
+def update_episodes(old: DataFrame, close: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Episodes after the close ticks changed at ``ticks``.
+
+    Only episodes that contain or border a touched tick can grow, split,
+    merge or vanish; the close ticks in their span and at the touched ticks
+    are regrouped, every other episode is kept as it was.
+    """
+    reach = old.select("region_start_time", (F.col("region_start_time") - 1).alias("start_time"),
+                       (F.col("region_end_time") + 1).alias("end_time"))
+    near = in_interval(ticks, reach, interval_cols=("region_start_time",))
+    hit = old.join(near.select("region_start_time").distinct(), "region_start_time", "left_semi")
+    kept = old.join(hit.select("region_start_time"), "region_start_time", "left_anti")
+    spans = hit.select(F.explode(F.sequence("region_start_time", "region_end_time")).alias("tick"))
+    region = spans.unionByName(ticks).distinct()
+    redone = _episode_rows(close.join(region, "tick", "left_semi"))
+    return kept.unionByName(redone)
 
 
 def stream_close_alerts(spark: SparkSession, path: str, a: str = DEFAULT_PAIR[0],
@@ -253,7 +279,7 @@ def stream_close_alerts(spark: SparkSession, path: str, a: str = DEFAULT_PAIR[0]
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _applied(spark, store, "close", batch_id):
             return
-        close = _update_close(spark, store, batch, batch_id, ida, idb, eps)
+        close, _ = _update_close(spark, store, batch, batch_id, ida, idb, eps)
         st.replace_with_marker(spark, store, "close", close, str(batch_id))
 
     run(stream, apply, checkpoint)
@@ -271,14 +297,15 @@ def stream_episodes(spark: SparkSession, path: str, a: str = DEFAULT_PAIR[0],
         if _applied(spark, store, "episodes", batch_id):
             return
         if not _applied(spark, store, "close", batch_id):
-            close = _update_close(spark, store, batch, batch_id, ida, idb, eps)
+            close, _ = _update_close(spark, store, batch, batch_id, ida, idb, eps)
             st.replace_with_marker(spark, store, "close", close, str(batch_id))
+        # The ticks this batch touched, read back from its logged samples.
+        part = st.published_batch(spark, store, "trajectories", f"b{batch_id}")
+        ticks = spark.read.schema(schemas.TRAJECTORIES).parquet(part).select("tick").distinct()
         close = st.read_any(spark, store, "close", CLOSE_SCHEMA)
-        ep = prox.episodes(close).select(
-            F.col("start_tick").alias("region_start_time"), F.col("end_tick").alias("region_end_time"),
-            F.col("x_min").alias("region_x_min"), F.col("x_max").alias("region_x_max"),
-            F.col("y_min").alias("region_y_min"), F.col("y_max").alias("region_y_max"))
-        st.replace_with_marker(spark, store, "episodes", ep, str(batch_id))
+        old = st.read_any(spark, store, "episodes", EPISODE_SCHEMA)
+        st.replace_with_marker(spark, store, "episodes", update_episodes(old, close, ticks),
+                               str(batch_id))
 
     run(stream, apply, checkpoint)
     return st.read_any(spark, store, "episodes", EPISODE_SCHEMA).orderBy("region_start_time")

@@ -135,3 +135,23 @@ def test_stream_extents_with_narrow_buckets(spark, odd):
             jobs.stream_extents(spark, folder, store=store, width=50)
     got = jobs.stream_extents(spark, folder, store=store, width=50)
     _same_rows(got.collect(), extents.robot_extent(spark, odd).collect())
+
+
+def test_update_episodes_merges_and_splits(spark):
+    from fleetlens.operators import proximity as prox
+
+    def close_df(ticks):
+        # Made-up close ticks of one pair; robot a sits at x = tick.
+        return spark.createDataFrame([(t, float(t), 0.0, float(t), 0.5) for t in ticks],
+                                     "tick BIGINT, a_x DOUBLE, a_y DOUBLE, b_x DOUBLE, b_y DOUBLE")
+
+    def episodes(close):
+        return jobs._episode_rows(close)
+
+    before = [1, 2, 3, 5, 6, 10, 11, 12, 20]
+    after = [1, 2, 3, 4, 5, 6, 10, 12, 20, 30]     # 4 joins, 11 leaves, 30 is new
+    touched = spark.createDataFrame([(4,), (11,), (30,)], "tick BIGINT")
+    got = jobs.update_episodes(episodes(close_df(before)), close_df(after), touched)
+    want = episodes(close_df(after))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert prox is not None
