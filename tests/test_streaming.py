@@ -138,8 +138,6 @@ def test_stream_extents_with_narrow_buckets(spark, odd):
 
 
 def test_update_episodes_merges_and_splits(spark):
-    from fleetlens.operators import proximity as prox
-
     def close_df(ticks):
         # Made-up close ticks of one pair; robot a sits at x = tick.
         return spark.createDataFrame([(t, float(t), 0.0, float(t), 0.5) for t in ticks],
@@ -154,4 +152,3 @@ def test_update_episodes_merges_and_splits(spark):
     got = jobs.update_episodes(episodes(close_df(before)), close_df(after), touched)
     want = episodes(close_df(after))
     assert sorted(got.collect()) == sorted(want.collect())
-    assert prox is not None
