@@ -467,7 +467,8 @@ def stream_ingest_trajectory_files(spark: SparkSession, path: str, store: str |
         if st.published_batch(spark, store, "valid_lines", bid) is None:
             earlier = st.read_any(spark, store, "valid_lines", VALID_LINE_SCHEMA)
             ok = c.where(F.col("reason").isNull()).select(*VALID_LINE_SCHEMA.fieldNames())
-            held = earlier.groupBy(*KEY).agg(F.min("path").alias("_held"))
+            held = (earlier.join(ok.select(*KEY).distinct(), KEY, "left_semi")
+                    .groupBy(*KEY).agg(F.min("path").alias("_held")))
             late_dup = (ok.join(held, KEY).where(F.col("path") > F.col("_held"))
                         .select("path", "line_no", "raw", F.lit("duplicate").alias("reason")))
             rejects = c.where(F.col("reason").isNotNull()).select(*landed.REJECT_COLS)
