@@ -66,9 +66,10 @@ def sample_quality_audit(spark: SparkSession, path: str) -> DataFrame:
 def resend_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Ticks reported more than once, the version analyses keep and how far versions disagree.
 
-    Versions of one (robot_id, tick) are re-sends of one sample, so the
-    pairwise comparison runs over a handful of rows per key, and only for
-    keys that actually have two or more versions.
+    With at most two distinct valid positions at a key (the usual re-send),
+    the largest shift is the hypotenuse of their x and y ranges, taken from
+    aggregates.  Only keys with three or more distinct positions compare
+    positions pairwise.
     """
     (traj,) = load(spark, path, "trajectories")
     versions = traj.groupBy("robot_id", "tick", "trajectory_id").agg(
@@ -80,12 +81,22 @@ def resend_conflicts(spark: SparkSession, path: str) -> DataFrame:
     valid = (versions.join(conflicts.select("robot_id", "tick"), ["robot_id", "tick"], "left_semi")
              .where(is_valid_position("x", "y"))
              .select("robot_id", "tick", "x", "y").distinct())
-    a = valid.select("robot_id", "tick", F.col("x").alias("ax"), F.col("y").alias("ay"))
-    b = valid.select("robot_id", "tick", F.col("x").alias("bx"), F.col("y").alias("by"))
-    shift = (a.join(b, ["robot_id", "tick"])
-             .groupBy("robot_id", "tick")
-             .agg(F.max(euclidean(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")))
-                  .alias("max_shift")))
+    spread = valid.groupBy("robot_id", "tick").agg(
+        F.count(F.lit(1)).alias("positions"),
+        euclidean(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("span"))
+    many = spread.where(F.col("positions") >= 3).select("robot_id", "tick")
+    pts = valid.join(many, ["robot_id", "tick"], "left_semi")
+    a = pts.select("robot_id", "tick", F.col("x").alias("ax"), F.col("y").alias("ay"))
+    b = pts.select("robot_id", "tick", F.col("x").alias("bx"), F.col("y").alias("by"))
+    pairwise = (a.join(b, ["robot_id", "tick"])
+                .groupBy("robot_id", "tick")
+                .agg(F.max(euclidean(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")))
+                     .alias("wide")))
+    shift = (spread.join(pairwise, ["robot_id", "tick"], "left")
+             .select("robot_id", "tick",
+                     F.when(F.col("positions") >= 3, F.col("wide"))
+                     .when(F.col("positions") == 2, F.col("span"))
+                     .otherwise(F.lit(0.0)).alias("max_shift")))
     return (conflicts.join(shift, ["robot_id", "tick"], "left")
             .select("robot_id", "tick", "versions", "kept_id",
                     F.coalesce("max_shift", F.lit(0.0)).alias("max_shift"))

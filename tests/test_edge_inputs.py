@@ -70,3 +70,16 @@ def test_slow_flag_uses_the_unrounded_speed(spark):
     assert rows == {"one": ("0.2000", "Yes"), "two": ("0.0312", "Yes")}
     v = spark.createDataFrame([(0.03125,)], "v DOUBLE").select(fixed4(F.col("v"))).collect()[0][0]
     assert v == "0.0312"
+
+
+def test_resend_conflicts_with_three_positions(spark):
+    from fleetlens.plans import audit
+    folder = tempfile.mkdtemp(prefix="fleetlens-resend-")
+    # Made-up re-sends: three positions at (1, 5), two at (1, 6), a NaN and a copy.
+    traj = [(1, 1, 5, 0.0, 0.0), (2, 1, 5, 3.0, 4.0), (3, 1, 5, 1.0, 1.0), (3, 1, 5, 1.0, 1.0),
+            (4, 1, 6, 0.0, 0.0), (5, 1, 6, -6.0, 8.0), (6, 1, 7, float("nan"), 0.0), (7, 1, 7, 2.0, 2.0),
+            (8, 1, 8, 1.0, 1.0)]
+    spark.createDataFrame(traj, "trajectory_id BIGINT, robot_id BIGINT, tick BIGINT, x_coord DOUBLE, "
+                                "y_coord DOUBLE").write.parquet(os.path.join(folder, "trajectories.parquet"))
+    got = {r.tick: (r.versions, r.kept_id, r.max_shift) for r in audit.resend_conflicts(spark, folder).collect()}
+    assert got == {5: (3, 1, 5.0), 6: (2, 4, 10.0), 7: (2, 7, 0.0)}
