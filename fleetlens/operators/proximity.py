@@ -6,7 +6,8 @@ they are strictly less than ``eps`` apart on both axes.
 For one named pair the two robots' samples are joined on the tick.  For the
 whole fleet the samples are joined on (tick, grid cell): a sample on one
 side is copied into each cell its open eps-square touches (1 to 4 cells of
-side 2*eps), the other side sits in its own cell, so the candidate count
+side 2*eps) that is not before its own cell, the other side sits in its own
+cell, so every close pair meets exactly once and the candidate count
 grows with the number of truly close pairs rather than with the square of
 the robots logging at a tick.  Coordinates too large for exact cell
 arithmetic (and never-close infinities) are handled by a plain tick join
@@ -97,24 +98,32 @@ def close_pairs(samples: DataFrame, eps: float = 1.0) -> DataFrame:
         hi = F.floor((F.col(c) + F.lit(reach)) / F.lit(cell)).cast("bigint")
         return F.sequence(lo, hi)
 
-    probe = (grid.withColumn("cx", F.explode(span("x_coord")))
+    own_x = F.floor(F.col("x_coord") / F.lit(cell)).cast("bigint")
+    own_y = F.floor(F.col("y_coord") / F.lit(cell)).cast("bigint")
+    # A sample probes only the touched cells at or after its own cell (in
+    # (x, y) order), so two samples in different cells meet exactly once.
+    probe = (grid.withColumn("ox", own_x).withColumn("oy", own_y)
+             .withColumn("cx", F.explode(span("x_coord")))
              .withColumn("cy", F.explode(span("y_coord")))
+             .where((F.col("cx") > F.col("ox"))
+                    | ((F.col("cx") == F.col("ox")) & (F.col("cy") >= F.col("oy"))))
              .select("tick", "cx", "cy", F.col("robot_id").alias("ra"),
-                     F.col("x_coord").alias("ax"), F.col("y_coord").alias("ay")))
-    home = grid.select("tick",
-                       F.floor(F.col("x_coord") / F.lit(cell)).cast("bigint").alias("cx"),
-                       F.floor(F.col("y_coord") / F.lit(cell)).cast("bigint").alias("cy"),
+                     F.col("x_coord").alias("ax"), F.col("y_coord").alias("ay"),
+                     ((F.col("cx") == F.col("ox")) & (F.col("cy") == F.col("oy"))).alias("same")))
+    home = grid.select("tick", own_x.alias("cx"), own_y.alias("cy"),
                        F.col("robot_id").alias("rb"),
                        F.col("x_coord").alias("bx"), F.col("y_coord").alias("by"))
     pairs = (probe.join(home, ["tick", "cx", "cy"])
              .where(F.col("ra") != F.col("rb"))
+             .where(~F.col("same") | (F.col("ra") < F.col("rb")))
              .where(within_square(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), eps)))
-    # Each close pair is met twice (a probes b's cell and b probes a's);
-    # keep the meeting where the lower id probes.
-    kept = pairs.where(F.col("ra") < F.col("rb")).select(
-        "tick", F.col("ra").alias("robot_a"), F.col("rb").alias("robot_b"),
-        F.col("ax").alias("a_x"), F.col("ay").alias("a_y"),
-        F.col("bx").alias("b_x"), F.col("by").alias("b_y"))
+    lower = F.col("ra") < F.col("rb")
+    kept = pairs.select(
+        "tick", F.least("ra", "rb").alias("robot_a"), F.greatest("ra", "rb").alias("robot_b"),
+        F.when(lower, F.col("ax")).otherwise(F.col("bx")).alias("a_x"),
+        F.when(lower, F.col("ay")).otherwise(F.col("by")).alias("a_y"),
+        F.when(lower, F.col("bx")).otherwise(F.col("ax")).alias("b_x"),
+        F.when(lower, F.col("by")).otherwise(F.col("ay")).alias("b_y"))
     # Rare samples outside the grid range: only each other can be close.
     edge_band = (F.abs(F.col("x_coord")) >= F.lit((_GRID_LIMIT - 4.0) * eps)) | \
                 (F.abs(F.col("y_coord")) >= F.lit((_GRID_LIMIT - 4.0) * eps))
