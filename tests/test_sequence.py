@@ -90,3 +90,14 @@ def test_runs_property_random_inputs(spark):
                 prev = t
 
     check()
+
+
+@pytest.mark.parametrize("width", [3, 1 << 20])
+def test_bucketed_dedup_equals_plain(spark, odd, width):
+    from fleetlens.operators.samples import unique_samples
+    from fleetlens.sources.tables import read_table
+    traj = read_table(spark, odd, "trajectories")
+    plain = unique_samples(traj)
+    bucketed = unique_samples(traj, scan_bucket=width).drop("bucket")
+    assert plain.exceptAll(bucketed).count() == 0
+    assert bucketed.exceptAll(plain).count() == 0
