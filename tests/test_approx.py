@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import pytest
 
 from fleetlens.plans import approx, pairs
 from fleetlens.plans.common import SAMPLES_SQL, SEGMENTS_SQL
@@ -53,15 +54,19 @@ def test_robust_extent_within_rank_error(spark, medium):
             assert _rank_ok(vals[r.robot_id], v, q, 0.005)
 
 
-def test_active_robots_per_day_within_error(spark, medium):
-    exact = dict(_duck(medium, approx.APPROX_ACTIVE_ROBOTS_PER_DAY_SQL))
-    got = {r.window_start: r.robots for r in approx.approx_active_robots_per_day(spark, medium).collect()}
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_active_robots_per_day_within_error(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    exact = dict(_duck(path, approx.APPROX_ACTIVE_ROBOTS_PER_DAY_SQL))
+    got = {r.window_start: r.robots for r in approx.approx_active_robots_per_day(spark, path).collect()}
     assert set(got) == set(exact)
     for w, n in exact.items():
         assert (got[w] == n) if n <= 10 else abs(got[w] - n) <= 0.05 * n
 
 
-def test_close_ticks_total_within_error(spark, medium):
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_close_ticks_total_within_error(spark, request, folder):
+    medium = request.getfixturevalue(folder)
     exact = _duck(medium, approx.APPROX_CLOSE_TICKS_TOTAL_SQL)[0]
     got = approx.approx_close_ticks_total(spark, medium).collect()[0]
     assert abs(got.close_pair_ticks - exact[0]) <= 0.1 * exact[0]
