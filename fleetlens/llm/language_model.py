@@ -110,23 +110,51 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return (counts + kinds * other / other.sum()) / (total + kinds)
 
 
-def byte_model(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The kept contexts, shorter ones first, and log10 probabilities of the next byte after each.
+def most_frequent(rows: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``most``: those above a step that keeps within the limit.
 
-    A context of two bytes is numbered ``1 << 24`` and more, one of three by its bytes.
+    The steps are sixteenths of a power of two, so only their sizes are read here.
+    """
+    step = F.floor(F.log2("n") * 16)
+    limit = None
+    for name, size in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        most -= size
+        if most < 0:
+            break
+        limit = name
+    return rows.where(step >= limit) if limit is not None else rows.limit(0)
+
+
+def frequent_grams(grams: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By context length, codes and counts: all of two bytes, and those of the most frequent of three."""
+    context = F.substring("key", 1, 3)
+    kept = most_frequent(grams.groupBy(context.alias("context")).agg(F.sum("n").alias("n")), CONTEXTS)
+    three = grams.join(F.broadcast(kept.select("context")), context == F.col("context")).select("key", "n")
+    two = grams.groupBy(F.substring("key", 2, 3).alias("key")).agg(F.sum("n").alias("n"))
+    found = {}
+    for length, rows in ((2, two), (3, three)):
+        table = rows.toPandas()
+        found[length] = (np.array([int.from_bytes(x, "big") for x in table["key"]], np.int64), table["n"].to_numpy(float))
+    return found
+
+
+def byte_model(grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts, shorter ones first, and log10 probabilities of the next byte after each.
+
+    ``grams`` has the codes and counts of ``frequent_grams``.  A context of two bytes is numbered ``1 << 24`` and more, one of three by its bytes.
     """
     one = np.zeros((256, 256))
+    codes, counts = grams[2]
     np.add.at(one, ((codes >> 8) & 255, codes & 255), counts)
     none = _blend(one.sum(axis=0), np.full(256, 1 / 256))
     known = dict(enumerate(_blend(x, none) for x in one))
     names, rows = [], list(known.values())
     for length in (2, 3):
-        keys, place = np.unique(codes & ((1 << 8 * length + 8) - 1), return_inverse=True)
-        n = np.bincount(place, counts, len(keys))
+        order = np.argsort(grams[length][0])
+        keys, n = grams[length][0][order], grams[length][1][order]
         contexts, starts = np.unique(keys >> 8, return_index=True)
         ends = np.append(starts[1:], len(keys))
-        sizes = np.add.reduceat(n, starts) if len(keys) else n
-        for i in np.sort(np.lexsort((contexts, -sizes))[:CONTEXTS]):
+        for i in range(len(contexts)):
             followers = np.zeros(256)
             followers[keys[starts[i]:ends[i]] & 255] = n[starts[i]:ends[i]]
             context = int(contexts[i])
@@ -166,12 +194,11 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 100_000) -
     """
     spark = docs.sparkSession
     counts = materialise(corpus_counts(training.select("text")), "corpus-counts")
-    grams = counts.where("kind = 'gram'").select("key", "n").toPandas()
-    codes = np.array([int.from_bytes(x, "big") for x in grams["key"]], np.int64)
+    grams = frequent_grams(counts.where("kind = 'gram'").select("key", "n"))
     words = counts.where("kind = 'word'").select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = {bytes(r[0]): r[1] for r in words.orderBy(F.desc("n"), "key").limit(frequent).collect()}
-    sent = spark.sparkContext.broadcast((*byte_model(codes, grams["n"].to_numpy(float)), top))
+    top = {bytes(r[0]): r[1] for r in most_frequent(words, frequent).collect()}
+    sent = spark.sparkContext.broadcast((*byte_model(grams), top))
     kind = docs.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
