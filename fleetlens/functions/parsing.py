@@ -9,16 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import strip_space
+
+# All repetitions of groups are possessive: Java's matcher then loops instead of
+# recursing, so a field may be of any length.
+_INNER = r'[^"]*+(?:""[^"]*+)*+'
+# Without a closing quote, the first quote of the last doubled one closes the field.
+_UNCLOSED = r'(?:[^"]*+""(?=[^"]*+""))*+[^"]*+'
 # One field after a separating comma: a quoted run (with anything after the
 # closing quote up to the next comma) or a plain run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"([^,]*)$'
+_FIELD = rf',("{_INNER}"[^,]*|"{_UNCLOSED}""[^,]*|[^,]*)'
+_QUOTED = [rf'^"({_INNER})"([^,]*)$', rf'^"({_UNCLOSED})"("[^,]*)$']
 
-_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_NAN = r"^\s*[+-]?(?i:nan)\s*$"
-_NEG_INF = r"^\s*-(?i:inf|infinity)\s*$"
-_POS_INF = r"^\s*\+?(?i:inf|infinity)\s*$"
+_SPACE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]*"
+_INTEGER = rf"^{_SPACE}[+-]?[0-9]+{_SPACE}$"
+_DECIMAL = rf"^{_SPACE}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACE}$"
+_NAN = rf"^{_SPACE}[+-]?(?i:nan){_SPACE}$"
+_NEG_INF = rf"^{_SPACE}-(?i:inf|infinity){_SPACE}$"
+_POS_INF = rf"^{_SPACE}\+?(?i:inf|infinity){_SPACE}$"
 
 
 def clean_line(line: Column) -> Column:
@@ -34,9 +42,11 @@ def csv_fields(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove CSV quoting: ``"a""b"`` becomes ``a"b``; plain text is kept as is."""
-    inner = F.regexp_replace(F.regexp_extract(field, _QUOTED, 1), '""', '"')
-    tail = F.regexp_extract(field, _QUOTED, 2)
-    return F.when(field.rlike(_QUOTED), F.concat(inner, tail)).otherwise(field)
+    plain = field
+    for pattern in reversed(_QUOTED):
+        inner = F.regexp_replace(F.regexp_extract(field, pattern, 1), '""', '"')
+        plain = F.when(field.rlike(pattern), F.concat(inner, F.regexp_extract(field, pattern, 2))).otherwise(plain)
+    return F.when(field.startswith('"'), plain).otherwise(field)
 
 
 def parse_integer(text: Column) -> Column:
@@ -44,7 +54,7 @@ def parse_integer(text: Column) -> Column:
 
     ``try_cast`` turns values beyond 64 bits into null instead of failing.
     """
-    return F.when(text.rlike(_INTEGER), F.trim(text).try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER), strip_space(text).try_cast("bigint"))
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -57,4 +67,4 @@ def parse_decimal(text: Column) -> Column:
     return (F.when(text.rlike(_NAN), F.lit(float("nan")))
             .when(text.rlike(_NEG_INF), F.lit(float("-inf")))
             .when(text.rlike(_POS_INF), F.lit(float("inf")))
-            .when(text.rlike(_DECIMAL), F.trim(text).try_cast("double")))
+            .when(text.rlike(_DECIMAL), strip_space(text).try_cast("double")))

@@ -72,3 +72,17 @@ def test_fixed4_rounds_the_exact_binary_value(spark):
         else:
             assert g == f"{v:.4f}", (v, g)
     assert got[0] == "0.0312" and got[1] == "0.2000" and "," not in got[4]
+
+
+def test_fields_of_any_length(spark):
+    long_text, quotes = "x" * 1_000_000, '""' * 10_000
+    lines = [f'1,"{long_text}"', f'2,"{quotes}"', '3,"a"",b', '4,"x,y""z,w']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        F.transform(csv_fields(F.col("line")), unquote).alias("f")).collect()
+    assert [r.f for r in rows] == [["1", long_text], ["2", '"' * 10_000], ["3", 'a"', "b"], ["4", 'x,y"z', "w"]]
+
+
+def test_any_white_space_around_numbers(spark):
+    row = spark.createDataFrame([("\u00a07\u2003", "\u00a01.5 ")], "i string, d string").select(
+        parse_integer(F.col("i")), parse_decimal(F.col("d"))).first()
+    assert tuple(row) == (7, 1.5)
