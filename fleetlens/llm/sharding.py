@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import read_table
 from fleetlens.session import scratch_path
 
+#: Starts of buckets that are sent to every task; more than these are joined by a shuffle.
+SENT = 1_000_000
+
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     """The shard of a key, from 0; a null key has one too."""
@@ -50,6 +53,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 0, buc
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (written.groupBy("shard", "bucket").count()
               .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
+    starts = F.broadcast(starts) if shards * buckets <= SENT else starts
     return written.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("at")).alias("slot"))
 
 
