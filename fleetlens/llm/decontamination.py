@@ -10,6 +10,8 @@ Benchmark items of fewer words are one window each, of their own length.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ def _windows(rows: DataFrame, length: int, keep: list[str]) -> DataFrame:
     shifted = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))) for i in range(length)]
     places = rows.select(*keep, F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "w"))
     w = [F.col("w")[x] for x in places.schema["w"].dataType.names]
-    hashes = [F.xxhash64(*w[i:i + run]) for i in range(length - run + 1)]
-    smallest = F.least(*hashes) if len(hashes) > 1 else hashes[0]
-    return places.select(*keep, "at", F.when(w[-1].isNotNull(), smallest).alias("print"),
+    hashed = places.select("*", *[F.xxhash64(x).alias(f"h{i}") for i, x in enumerate(w)])
+    runs = [reduce(lambda a, b: a.bitwiseXOR(b), [F.shiftleft(f"h{i + j}", j) for j in range(run)])
+            for i in range(length - run + 1)]
+    smallest = F.least(*runs) if len(runs) > 1 else runs[0]
+    return hashed.select(*keep, "at", F.when(w[-1].isNotNull(), smallest).alias("print"),
                          F.concat_ws(" ", *w).alias("window"))
 
 
