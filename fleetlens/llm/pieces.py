@@ -232,7 +232,7 @@ def encode(docs: DataFrame, model: Pieces, text_column: str = "text", ids_column
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(*sent.value)
         for whole in batches:
-            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+            for batch in (whole.slice(i, 5000) for i in range(0, whole.num_rows, 5000)):
                 texts = batch.column(at).cast(pa.binary()).to_pylist()
                 ids, counts = encode_texts(texts, pieces)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
