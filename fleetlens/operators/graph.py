@@ -7,16 +7,19 @@ ends when a round changes nothing (an exact fixpoint, no round cap).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import cut
 
 
-def _both_ways(edges: DataFrame, key: list[str]) -> DataFrame:
-    fwd = edges.select(*key, F.col("robot_a").alias("u"), F.col("robot_b").alias("v"))
-    back = edges.select(*key, F.col("robot_b").alias("u"), F.col("robot_a").alias("v"))
-    return fwd.unionByName(back)
+def both_ways(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Each edge (robot_a, robot_b) as (u, v) and (v, u); the edges are computed once."""
+    ends = F.array(F.struct(F.col("robot_a").alias("u"), F.col("robot_b").alias("v")),
+                   F.struct(F.col("robot_b").alias("u"), F.col("robot_a").alias("v")))
+    return edges.select(*key, F.inline(ends))
 
 
 def components_per_tick(edges: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def components_per_tick(edges: DataFrame) -> DataFrame:
     every node repeatedly takes the smallest label among itself and its
     neighbours.
     """
-    e = cut(_both_ways(edges, ["tick"]).distinct())
+    e = cut(both_ways(edges, ["tick"]).distinct())
     labels = cut(e.groupBy("tick", F.col("u").alias("robot_id"))
                  .agg(F.least(F.min("v"), F.min("u")).alias("group_id")))
     while True:
@@ -52,7 +55,7 @@ def earliest_reach(edges: DataFrame, source: int, t0: int) -> DataFrame:
     Returns robot_id, reached_tick.
     """
     spark = edges.sparkSession
-    e = cut(_both_ways(edges.where(F.col("tick") >= F.lit(int(t0))), ["tick"]))
+    e = cut(both_ways(edges.where(F.col("tick") >= F.lit(int(t0))), ["tick"]))
     reached = spark.createDataFrame([(int(source), int(t0))], "robot_id BIGINT, reached_tick BIGINT")
     while True:
         offer = (e.join(reached.select(F.col("robot_id").alias("u"),

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.functions.geometry import is_valid_position
 from fleetlens.operators.numbering import dense_number
 from fleetlens.session import cut, scratch_path
 from fleetlens.sources import landed, store as st
+from fleetlens.sources.csv_files import read_lines
 from fleetlens.sources.tables import read_table
 
 
@@ -140,11 +142,23 @@ def rebuild_store(spark: SparkSession, path: str, store: str | None = None) -> D
     one rejects table for all three sources.  Returns, per table, rows
     written, lines rejected and header lines dropped.
     """
-    store = store or scratch_path(spark, "store")
+    return store_lines(spark, *[_lines(spark, path, name) for name in
+                                ("robot_csv_lines", "trajectory_csv_lines", "interval_csv_lines")],
+                       store or scratch_path(spark, "store"))
+
+
+def load_csv_folders(spark: SparkSession, robots: str, tracks: str, intervals: str, store: str) -> DataFrame:
+    """Rebuild a store from three folders of CSV files; returns what :func:`rebuild_store` does."""
+    return store_lines(spark, *[read_lines(spark, x) for x in (robots, tracks, intervals)], store)
+
+
+def store_lines(spark: SparkSession, robot_lines: DataFrame, track_lines: DataFrame,
+                interval_lines: DataFrame, store: str) -> DataFrame:
+    """Replace all tables of ``store`` by what the given lines hold."""
     st.ensure_tables(spark, store)
-    robots, r_rej = landed.load_registry(_lines(spark, path, "robot_csv_lines"))
-    tracks, t_rej = landed.load_tracks(_lines(spark, path, "trajectory_csv_lines"))
-    ivs, i_rej = landed.load_intervals(_lines(spark, path, "interval_csv_lines"))
+    robots, r_rej = landed.load_registry(robot_lines)
+    tracks, t_rej = landed.load_tracks(track_lines)
+    ivs, i_rej = landed.load_intervals(interval_lines)
     rejects = (r_rej.withColumn("source", F.lit("robots"))
                .unionByName(t_rej.withColumn("source", F.lit("trajectories")))
                .unionByName(i_rej.withColumn("source", F.lit("target_intervals"))))
@@ -153,8 +167,7 @@ def rebuild_store(spark: SparkSession, path: str, store: str | None = None) -> D
     st.replace(spark, store, "trajectories", tracks.drop("path"))
     st.replace(spark, store, "target_intervals",
                ivs.select("interval_id", "start_time", "end_time", "event_type"))
-    headers = (landed.classify_intervals(_lines(spark, path, "interval_csv_lines"))
-               .where("header").count())
+    headers = landed.classify_intervals(interval_lines).where("header").count()
     rej_counts = {r["source"]: r["n"] for r in
                   rejects.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
@@ -195,23 +208,41 @@ def append_trajectory_batch(spark: SparkSession, path: str, store: str) -> DataF
     return spark.read.schema(schemas.TRAJECTORIES).parquet(done).orderBy("robot_id", "tick")
 
 
+def landing_batch_diff(spark: SparkSession, path: str) -> DataFrame:
+    """Per robot, how many re-delivered samples are new, differ from the stored ones or equal them.
+
+    Looks ahead of :func:`append_trajectory_batch`, which adds the new ones only.
+    """
+    key = ["robot_id", "tick"]
+    batch, _ = landed.valid_tracks(_lines(spark, path, "redelivery_csv_lines"))
+    batch = batch.select(*key, "x_coord", "y_coord")
+    row = F.when(is_valid_position(), F.struct("trajectory_id", "x_coord", "y_coord"))
+    stored = (read_table(spark, path, "trajectories").join(batch.select(*key), key, "left_semi")
+              .groupBy(*key).agg(F.min(row).alias("old"), F.lit(True).alias("known")))
+    same = F.coalesce((F.col("x_coord") == F.col("old.x_coord")) & (F.col("y_coord") == F.col("old.y_coord")), F.lit(False))
+    return (batch.join(stored, key, "left").groupBy("robot_id").agg(
+        F.count_if(F.col("known").isNull()).alias("added"),
+        F.count_if(F.col("known").isNotNull() & ~same).alias("changed"),
+        F.count_if(F.col("known").isNotNull() & same).alias("unchanged")).orderBy("robot_id"))
+
+
 def append_robot_registry(spark: SparkSession, path: str, store: str) -> DataFrame:
     """Register newly landed robots; stored robots keep their ids and names.
 
     A line whose id or exact name matches a stored robot or an earlier
-    accepted line is rejected as a duplicate.  Idempotent per landed batch.
-    Returns the added robots with the line each came from.
+    accepted line is rejected as a duplicate.  Idempotent per landed batch,
+    until the robots table is replaced.  Returns the added robots with the
+    line each came from.  Both are stored by one commit: the added part also
+    holds the lines, which readers of the robots table do not see.
     """
     lines = _lines(spark, path, "robot_csv_lines")
     batch = batch_fingerprint(lines)
-    done = st.published_batch(spark, store, "robot_additions", batch)
+    done = st.published_batch(spark, store, "robots", batch)
     if done is None:
-        stored = st.read(spark, store, "robots")
-        acc, rejects = landed.load_registry(lines, stored)
-        acc = cut(acc)
-        st.append(spark, store, "robot_rejects", rejects, batch)
-        st.append(spark, store, "robots", acc.select("robot_id", "name"), batch)
-        done = st.append(spark, store, "robot_additions", acc, batch)
+        version = (st.current(spark, store, "robots") or {"version": 0})["version"]
+        acc, rejects = landed.load_registry(lines, st.read(spark, store, "robots"))
+        st.append(spark, store, "robot_rejects", rejects, f"{batch}-{version}")
+        done = st.append(spark, store, "robots", acc, batch)
     return spark.read.schema(schemas.ROBOT_ADDITIONS).parquet(done).orderBy("robot_id")
 
 
@@ -221,9 +252,11 @@ def compact_trajectories(spark: SparkSession, path: str, store: str | None = Non
     Rows are range-partitioned and sorted by (robot_id, tick), so Parquet
     row-group statistics let range reads skip data.  The new version is
     published only when complete; readers see the old table until then.
+    Compacts ``store``; without one, writes the compacted rows of the tables
+    folder to a new store.
     """
+    traj = read_table(spark, store or path, "trajectories")
     store = store or scratch_path(spark, "store")
-    traj = read_table(spark, path, "trajectories")
     st.replace(spark, store, "trajectories", traj.dropDuplicates(["trajectory_id"]),
                cluster_by=["robot_id", "tick"], sort_within=["robot_id", "tick"])
     return st.read(spark, store, "trajectories")
@@ -286,3 +319,18 @@ kept AS (SELECT * FROM fin QUALIFY path = min(path) OVER (PARTITION BY robot_id,
 SELECT row_number() OVER (ORDER BY robot_id, path, tick) AS trajectory_id, robot_id, tick,
        x_coord, y_coord
 FROM kept"""
+
+_LOADED_SQL = LOAD_TRAJECTORY_FILES_SQL.replace("trajectory_csv_lines", "redelivery_csv_lines")
+LANDING_BATCH_DIFF_SQL = _LOADED_SQL[:_LOADED_SQL.rindex("SELECT row_number()")].rstrip() + """,
+stored AS (
+  SELECT robot_id, tick,
+         min_by(struct_pack(x := x_coord, y := y_coord), trajectory_id)
+           FILTER (WHERE NOT isnan(x_coord) AND NOT isnan(y_coord)) AS old
+  FROM trajectories GROUP BY ALL),
+diff AS (
+  SELECT k.robot_id, s.robot_id IS NOT NULL AS known,
+         coalesce(k.x_coord = s.old.x AND k.y_coord = s.old.y, false) AS same
+  FROM kept k LEFT JOIN stored s ON s.robot_id = k.robot_id AND s.tick = k.tick)
+SELECT robot_id, count(*) FILTER (WHERE NOT known) AS added, count(*) FILTER (WHERE known AND NOT same) AS changed,
+       count(*) FILTER (WHERE known AND same) AS unchanged
+FROM diff GROUP BY robot_id"""

@@ -2,9 +2,10 @@
 
 Close pairs come from the grid join of :func:`fleetlens.operators.proximity.close_pairs`,
 so work grows with the number of close pairs, not with the square of the
-robots logging at a tick.  Co-presence (same ticks, any distance) is
-computed from each robot's continuous runs, joined by time overlap, so it
-grows with overlapping runs rather than with shared ticks.
+robots logging at a tick.  Co-presence (same ticks, any distance) joins
+presence words: one number per robot and minute whose bits are the ticks it
+logged, so a minute that two robots share costs one row however many ticks
+they share in it.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from fleetlens.functions.geometry import euclidean
 from fleetlens.functions.ticks import SCAN_BUCKET
 from fleetlens.operators import graph
 from fleetlens.operators import proximity as prox
+from fleetlens.operators.components import connected_components
 from fleetlens.operators.intervals import in_interval
-from fleetlens.operators.samples import unique_samples
-from fleetlens.operators.sequence import consecutive_runs
+from fleetlens.operators.samples import unique_samples, valid_rows
 from fleetlens.plans.common import SAMPLES_SQL, load
 from fleetlens.session import cut
 
-# Time bucket width for the run-overlap join of co-presence.
-RUN_BUCKET = 1 << 12
+# Ticks in a presence word; fewer than 63, so that no word is negative.
+WORD = 60
 # Search radii (cm) for nearest neighbours, tried in turn.
 NEIGHBOUR_RADII = (64.0, 2048.0, 65536.0)
 
@@ -77,79 +78,89 @@ def top_close_pairs(spark: SparkSession, path: str, k: int = 100, eps: float = 1
 def first_contact(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
     """Each robot's first tick in contact with another, the smallest partner then, and how many."""
     close = fleet_close(spark, path, eps).select("tick", "robot_a", "robot_b")
-    both = close.select("tick", F.col("robot_a").alias("robot_id"),
-                        F.col("robot_b").alias("partner")).unionByName(
-        close.select("tick", F.col("robot_b").alias("robot_id"),
-                     F.col("robot_a").alias("partner")))
-    first = both.groupBy("robot_id").agg(F.min("tick").alias("first_contact_tick"))
-    at_first = both.join(first, (both.robot_id == first.robot_id)
-                         & (both.tick == first.first_contact_tick)).drop(first.robot_id)
-    return (at_first.groupBy("robot_id", "first_contact_tick").agg(
-        F.min("partner").alias("partner_id"), F.count(F.lit(1)).alias("partners"))
-        .orderBy("robot_id"))
-
-
-def robot_runs(samples: DataFrame, width: int = SCAN_BUCKET) -> DataFrame:
-    """(robot_id, run_start, run_end) of each maximal run of consecutive ticks."""
-    runs = consecutive_runs(samples.select("robot_id", "tick"), ["robot_id"], "tick", width)
-    return runs.groupBy("robot_id", "run_start").agg(F.max("tick").alias("run_end"))
-
-
-def shared_ticks(samples: DataFrame, width: int = SCAN_BUCKET, run_bucket: int = RUN_BUCKET,
-                 only: DataFrame | None = None) -> DataFrame:
+    met = (graph.both_ways(close, ["tick"]).groupBy(F.col("u").alias("robot_id"), "tick")
+           .agg(F.min("v").alias("partner_id"), F.count(F.lit(1)).alias("partners")))
+    first = met.groupBy("robot_id").agg(F.min(F.struct("tick", "partner_id", "partners")).alias("m"))
+    return first.select("robot_id", F.col("m.tick").alias("first_contact_tick"),
+                        "m.partner_id", "m.partners").orderBy("robot_id")
+
+
+def presence_words(rows: DataFrame) -> DataFrame:
+    """(robot_id, word, bits): bit i is set if the robot logged at tick ``word * WORD + i``.
+
+    Repeated ticks set the same bit, so the rows need no de-duplication.
+    """
+    bit = F.expr(f"shiftleft(1L, cast(pmod(tick, {WORD}) AS INT))")
+    return (rows.groupBy("robot_id", F.floor(F.col("tick") / F.lit(WORD)).cast("bigint").alias("word"))
+            .agg(F.bit_or(bit).alias("bits")))
+
+
+def shared_ticks(rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Per pair a < b: ticks at which both log, first and last such tick.
 
-    Runs of the two robots are joined on the time buckets they cover; each
-    overlapping run pair is counted once, in the bucket where its overlap
-    starts.  With ``only`` (robot_a, robot_b) the work is limited to those
-    pairs: each robot's runs are tagged with its listed partners and joined
-    on (partner, bucket), so robots that never meet are never compared.
+    With ``only`` (robot_a, robot_b) the work is limited to those pairs: each
+    robot's words are tagged with its listed partners and joined on
+    (partner, word), so robots that never meet are never compared.
     """
-    runs = robot_runs(samples, width)
-    w = F.lit(int(run_bucket))
-    ex = runs.withColumn("b", F.explode(F.sequence(
-        F.floor(F.col("run_start") / w).cast("bigint"), F.floor(F.col("run_end") / w).cast("bigint"))))
-    a = ex.select(F.col("robot_id").alias("robot_a"), F.col("run_start").alias("sa"),
-                  F.col("run_end").alias("ea"), "b")
-    c = ex.select(F.col("robot_id").alias("robot_b"), F.col("run_start").alias("sb"),
-                  F.col("run_end").alias("eb"), "b")
+    words = presence_words(rows)
+    a = words.select(F.col("robot_id").alias("robot_a"), F.col("bits").alias("bits_a"), "word")
+    b = words.select(F.col("robot_id").alias("robot_b"), F.col("bits").alias("bits_b"), "word")
     if only is None:
-        j = a.join(c, "b").where(F.col("robot_a") < F.col("robot_b"))
+        met = a.join(b, "word").where(F.col("robot_a") < F.col("robot_b"))
     else:
-        j = a.join(only.select("robot_a", "robot_b"), "robot_a").join(c, ["robot_b", "b"])
-    os_, oe = F.greatest("sa", "sb"), F.least("ea", "eb")
-    j = j.where(os_ <= oe).where(F.floor(os_ / w).cast("bigint") == F.col("b"))
-    return j.groupBy("robot_a", "robot_b").agg(
-        F.sum(oe - os_ + 1).cast("bigint").alias("shared_ticks"),
-        F.min(os_).alias("first_shared_tick"), F.max(oe).alias("last_shared_tick"))
-
-
-def co_presence(spark: SparkSession, path: str, scan_bucket: int = SCAN_BUCKET) -> DataFrame:
+        met = a.join(only.select("robot_a", "robot_b"), "robot_a").join(b, ["robot_b", "word"])
+    both = F.col("bits_a").bitwiseAND(F.col("bits_b"))
+    ends = (met.select("robot_a", "robot_b", "word", both.alias("both")).where("both <> 0")
+            .groupBy("robot_a", "robot_b").agg(
+                F.sum(F.bit_count("both")).cast("bigint").alias("shared_ticks"),
+                F.min(F.struct("word", "both")).alias("lo"), F.max(F.struct("word", "both")).alias("hi")))
+    lowest = F.bit_count(F.bitwise_not("lo.both").bitwiseAND(F.col("lo.both") - 1))
+    highest = F.length(F.bin("hi.both")) - 1
+    return ends.select("robot_a", "robot_b", "shared_ticks",
+                       (F.col("lo.word") * WORD + lowest).alias("first_shared_tick"),
+                       (F.col("hi.word") * WORD + highest).alias("last_shared_tick"))
+
+
+def co_presence(spark: SparkSession, path: str) -> DataFrame:
     """Pairs of robots logging at the same ticks, regardless of distance."""
     (traj,) = load(spark, path, "trajectories")
-    return shared_ticks(unique_samples(traj), scan_bucket).orderBy("robot_a", "robot_b")
+    return shared_ticks(valid_rows(traj)).orderBy("robot_a", "robot_b")
 
 
-def escort_pairs(spark: SparkSession, path: str, eps: float = 1.0, min_shared: int = 100,
-                 share: float = 0.5, scan_bucket: int = SCAN_BUCKET) -> DataFrame:
+def escorts(traj: DataFrame, eps: float = 1.0, min_shared: int = 100, share: float = 0.5) -> DataFrame:
     """Pairs close on at least ``share`` of the (at least ``min_shared``) ticks both logged.
 
     With ``share`` > 0 only pairs that were close at least once can
     qualify, so shared ticks are counted for those pairs alone.
     """
+    close = cut(pair_close_ticks(prox.close_pairs(unique_samples(traj), eps)))
+    shared = shared_ticks(valid_rows(traj), close if share > 0 else None)
+    j = (shared.where(F.col("shared_ticks") >= F.lit(int(min_shared)))
+         .join(close, ["robot_a", "robot_b"], "left")
+         .select("robot_a", "robot_b", "shared_ticks",
+                 F.coalesce("close_ticks", F.lit(0)).alias("close_ticks"))
+         .withColumn("close_share", F.col("close_ticks") / F.col("shared_ticks")))
+    return j.where(F.col("close_share") >= F.lit(float(share)))
+
+
+def escort_pairs(spark: SparkSession, path: str, eps: float = 1.0, min_shared: int = 100,
+                 share: float = 0.5) -> DataFrame:
+    """Pairs of robots that kept close for most of the time both were logged."""
     (traj,) = load(spark, path, "trajectories")
-    samples = unique_samples(traj)
-    close = pair_close_ticks(prox.close_pairs(samples, eps))
-    if share > 0:
-        shared = shared_ticks(samples, scan_bucket, only=close)
-    else:
-        shared = shared_ticks(samples, scan_bucket)
-    shared = shared.where(F.col("shared_ticks") >= F.lit(int(min_shared)))
-    j = shared.join(close, ["robot_a", "robot_b"], "left").select(
-        "robot_a", "robot_b", "shared_ticks",
-        F.coalesce("close_ticks", F.lit(0)).alias("close_ticks"))
-    j = j.withColumn("close_share", F.col("close_ticks") / F.col("shared_ticks"))
-    return j.where(F.col("close_share") >= F.lit(float(share))).orderBy("robot_a", "robot_b")
+    return escorts(traj, eps, min_shared, share).orderBy("robot_a", "robot_b")
+
+
+def robot_teams(spark: SparkSession, path: str, eps: float = 10.0) -> DataFrame:
+    """Teams of robots linked by chains of escorts, which keep within ``eps`` of each other."""
+    (traj,) = load(spark, path, "trajectories")
+    links = cut(escorts(traj, eps).select("robot_a", "robot_b"))
+    degree = graph.both_ways(links).groupBy(F.col("u").alias("robot_id")).agg(F.count(F.lit(1)).alias("links"))
+    roots = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "robot_id")
+    member = degree.join(roots, "robot_id", "left").select(
+        "robot_id", F.coalesce("component", "robot_id").alias("team_id"), "links")
+    sizes = member.groupBy("team_id").agg(F.count(F.lit(1)).alias("team_size"))
+    return (member.join(sizes, "team_id").select("robot_id", "team_id", "team_size", "links")
+            .orderBy("robot_id"))
 
 
 def interval_close_pairs(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
@@ -281,6 +292,20 @@ sh AS (
 SELECT robot_a, robot_b, shared_ticks, close_ticks, close_ticks / shared_ticks AS close_share
 FROM sh WHERE shared_ticks >= 100 AND close_ticks / shared_ticks >= 0.5"""
 
+ROBOT_TEAMS_SQL = SAMPLES_SQL.replace("WITH samples", "WITH RECURSIVE samples", 1) + """,
+links AS (
+  SELECT a.robot_id AS robot_a, b.robot_id AS robot_b
+  FROM samples a JOIN samples b ON a.tick = b.tick AND a.robot_id < b.robot_id
+  GROUP BY 1, 2
+  HAVING count(*) >= 100 AND count(*) FILTER (WHERE abs(a.x_coord - b.x_coord) < 10.0
+                                              AND abs(a.y_coord - b.y_coord) < 10.0) / count(*) >= 0.5),
+e AS (SELECT robot_a AS u, robot_b AS v FROM links UNION SELECT robot_b, robot_a FROM links),
+reach AS (SELECT DISTINCT u AS src, u AS dst FROM e
+          UNION SELECT r.src, e.v FROM reach r JOIN e ON e.u = r.dst)
+SELECT src AS robot_id, min(dst) AS team_id, count(DISTINCT dst) AS team_size,
+       (SELECT count(*) FROM e WHERE u = src) AS links
+FROM reach GROUP BY src"""
+
 INTERVAL_CLOSE_PAIRS_SQL = CLOSE_PAIRS_SQL + """
 SELECT i.interval_id, c.robot_a, c.robot_b, count(*) AS close_ticks
 FROM target_intervals i JOIN close c ON c.tick BETWEEN i.start_time AND i.end_time

@@ -56,7 +56,9 @@ AUDIT = {
     "robot_rejects": REJECTS,
     "trajectory_rejects": REJECTS,
     "interval_rejects": REJECTS,
-    "robot_additions": ROBOT_ADDITIONS,
 }
 
-LANDED = ("robot_csv_lines", "trajectory_csv_lines", "interval_csv_lines")
+# Samples of crowded arena runs, kept apart from the fleet's log.
+ARENA = {"arena_trajectories": TRAJECTORIES}
+
+LANDED = ("robot_csv_lines", "trajectory_csv_lines", "interval_csv_lines", "redelivery_csv_lines")

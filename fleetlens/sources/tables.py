@@ -3,6 +3,9 @@
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``
 (a file or a folder of part files).  Reading with the declared schema keeps
 types stable and lets Spark prune columns and push filters into the scan.
+
+A store that the loaders wrote is a table folder too: its stored tables are
+read in their current version.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import schemas
+from fleetlens.sources import store
 
 
 def table_path(base: str, name: str) -> str:
@@ -19,31 +23,10 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    schema = schemas.STORED.get(name) or (schemas.CSV_LINES if name in schemas.LANDED else None)
-    if schema is None:
+    """A table of the folder ``base``, which may also be a store."""
+    known = schemas.STORED | schemas.ARENA | dict.fromkeys(schemas.LANDED, schemas.CSV_LINES)
+    if name not in known:
         raise ValueError(f"unknown table {name!r}")
-    return spark.read.schema(schema).parquet(table_path(base, name))
-
-
-def robots(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "robots")
-
-
-def trajectories(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "trajectories")
-
-
-def target_intervals(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "target_intervals")
-
-
-def robot_csv_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "robot_csv_lines")
-
-
-def trajectory_csv_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "trajectory_csv_lines")
-
-
-def interval_csv_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "interval_csv_lines")
+    if name in schemas.STORED and store.current(spark, base, name):
+        return store.read(spark, base, name)
+    return spark.read.schema(known[name]).parquet(table_path(base, name))

@@ -354,18 +354,25 @@ def _range_rows(rows: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
 
 
 def _touching_segments(in_range: DataFrame, changed: DataFrame, width: int) -> DataFrame:
-    """Segments between consecutive rows of a range that contain one of its changed ticks."""
+    """Segments between consecutive rows of a range that contain one of its changed ticks.
+
+    Changed ticks are merged into the ordered rows as marks.  A running count
+    of marks then tells whether one lies in a segment, so a range is read once
+    however many of its ticks changed.
+    """
+    marks = changed.select("robot_id", F.floor(F.col("tick") / F.lit(int(width))).cast("bigint").alias("range_bucket"),
+                           "tick", F.lit(None).cast("double").alias("x_coord"),
+                           F.lit(None).cast("double").alias("y_coord"), F.lit(1).alias("mark"))
+    rows = (in_range.select("robot_id", "range_bucket", "tick", "x_coord", "y_coord", F.lit(0).alias("mark"))
+            .unionByName(marks).groupBy("robot_id", "range_bucket", "tick")
+            .agg(F.max("x_coord").alias("x_coord"), F.max("y_coord").alias("y_coord"), F.max("mark").alias("mark")))
     win = Window.partitionBy("robot_id", "range_bucket").orderBy("tick")
-    seg = (in_range.withColumn("prev_tick", F.lag("tick").over(win))
-           .withColumn("prev_x", F.lag("x_coord").over(win))
-           .withColumn("prev_y", F.lag("y_coord").over(win))
-           .where(F.col("prev_tick").isNotNull()))
-    marks = changed.select("robot_id", F.col("tick").alias("_t"),
-                           F.floor(F.col("tick") / F.lit(int(width))).cast("bigint").alias("range_bucket"))
-    hit = (seg.join(marks, ["robot_id", "range_bucket"])
-           .where(F.col("_t").between(F.col("prev_tick"), F.col("tick")))
-           .select("robot_id", "prev_tick", "tick", "prev_x", "prev_y", "x_coord", "y_coord")
-           .distinct())
+    upto = F.sum("mark").over(win.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = rows.withColumn("upto", upto).where(F.col("x_coord").isNotNull())
+    before = F.lag(F.struct("tick", "x_coord", "y_coord", (F.col("upto") - F.col("mark")).alias("marks"))).over(win)
+    hit = (kept.withColumn("prev", before).where(F.col("upto") > F.col("prev.marks"))
+           .select("robot_id", F.col("prev.tick").alias("prev_tick"), "tick", F.col("prev.x_coord").alias("prev_x"),
+                   F.col("prev.y_coord").alias("prev_y"), "x_coord", "y_coord").distinct())
     return hit.select("robot_id", "prev_tick", "tick",
                       euclidean(F.col("x_coord") - F.col("prev_x"),
                                 F.col("y_coord") - F.col("prev_y")).alias("distance"),

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("robots", "trajectories", "target_intervals", "robot_csv_lines",
-          "trajectory_csv_lines", "interval_csv_lines")
+          "trajectory_csv_lines", "interval_csv_lines", "arena_trajectories", "redelivery_csv_lines")
 
 
 def duck_rows(path: str, sql: str) -> tuple[list[str], list[tuple]]:

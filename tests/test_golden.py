@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from fleetlens.plans import extents, ingest, proximity, speed
-from fleetlens.sources import store as st
+from fleetlens.sources.csv_files import read_lines
 
 # Made-up robots and tracks.  Robot 5 has no file; t9.csv has no robot.
 ROBOTS = ["1,alpha", "2,beta", "3,gamma", "4,delta", "5,epsilon"]
@@ -37,10 +37,25 @@ def folder(spark):
     store = tempfile.mkdtemp(prefix="fleetlens-golden-store-")
     summary = {r.table_name: r for r in ingest.rebuild_store(spark, land, store).collect()}
     assert summary["trajectories"].rows_written == 20
-    out = tempfile.mkdtemp(prefix="fleetlens-golden-tables-")
-    for t in ("robots", "trajectories", "target_intervals"):
-        st.read(spark, store, t).write.parquet(os.path.join(out, f"{t}.parquet"))
-    return out
+    return store
+
+
+def test_csv_files_to_interval_speed(spark, folder, tmp_path):
+    files = {f"tracks/{name}": lines for name, lines in TRACKS.items()}
+    files |= {"robots/a b+c.csv": ROBOTS, "plans/target_interval.csv": INTERVALS}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"{x}\n" for x in lines))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")  # so that files are read in several blocks
+    try:
+        lines = read_lines(spark, str(tmp_path)).collect()
+        store = str(tmp_path / "store")
+        ingest.load_csv_folders(spark, *[str(tmp_path / x) for x in ("robots", "tracks", "plans")], store)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sorted(map(tuple, lines)) == sorted((p, i + 1, x) for p, xs in files.items() for i, x in enumerate(xs))
+    assert speed.interval_speed(spark, store).collect() == speed.interval_speed(spark, folder).collect()
 
 
 def test_extents(spark, folder):

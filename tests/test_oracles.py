@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import (approx, audit, extents, fleet, ingest, pairs, proximity, speed,
+from fleetlens.plans import (approx, arena, audit, extents, fleet, ingest, pairs, proximity, speed,
                              tracks)
 from tests.oracle import same_rows
 
@@ -63,6 +63,12 @@ CASES = [
     (ingest.load_target_intervals, ingest.LOAD_TARGET_INTERVALS_SQL),
     (ingest.load_trajectory_files, ingest.LOAD_TRAJECTORY_FILES_SQL),
     (ingest.missing_track_files, ingest.MISSING_TRACK_FILES_SQL),
+    (ingest.landing_batch_diff, ingest.LANDING_BATCH_DIFF_SQL),
+    (arena.congestion_episodes, arena.CONGESTION_EPISODES_SQL),
+    (arena.collision_warnings, arena.COLLISION_WARNINGS_SQL),
+    (pairs.robot_teams, pairs.ROBOT_TEAMS_SQL),
+    (tracks.gap_filled_tracks, tracks.GAP_FILLED_TRACKS_SQL),
+    (speed.interval_label_speed_profile, speed.INTERVAL_LABEL_SPEED_PROFILE_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import ingest
@@ -51,6 +52,34 @@ def test_append_robot_registry_keeps_stored_robots(spark, small):
     assert st.read(spark, store, "robots").count() == now.count()
 
 
+def test_append_robots_again_after_a_stop_or_a_replacement(spark, small, monkeypatch):
+    store = _seeded(spark, small, "robots")
+    publish, calls = st._publish, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        publish(*args)
+
+    monkeypatch.setattr(st, "_publish", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.append_robot_registry(spark, small, store)
+    monkeypatch.undo()
+    added = sorted(ingest.append_robot_registry(spark, small, store).collect())
+    assert added == sorted(ingest.append_robot_registry(spark, small, store).collect()) != []
+    st.replace(spark, store, "robots", read_table(spark, small, "robots"))
+    assert added == sorted(ingest.append_robot_registry(spark, small, store).collect())
+    assert st.read(spark, store, "robots").count() == read_table(spark, small, "robots").count() + len(added)
+
+
+def test_compact_reads_the_store_it_is_given(spark, small):
+    store = _seeded(spark, small, "trajectories")
+    added = ingest.append_trajectory_batch(spark, small, store).count()
+    before = st.read(spark, store, "trajectories").select("trajectory_id").distinct().count()
+    assert added and ingest.compact_trajectories(spark, small, store).count() == before
+
+
 def test_rebuild_twice_gives_same_tables(spark, small):
     store = tempfile.mkdtemp(prefix="fleetlens-store-")
     a = sorted(ingest.rebuild_store(spark, small, store).collect())
