@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import is_valid_position
-from fleetlens.functions.ticks import SCAN_BUCKET, bucket
+from fleetlens.functions.ticks import bucket
 
 KEY = ["robot_id", "tick"]
 
@@ -53,7 +53,3 @@ def unique_samples(traj: DataFrame, scan_bucket: int | None = None) -> DataFrame
 def sample_keys(traj: DataFrame) -> DataFrame:
     """Distinct (robot_id, tick) holding a sample; coordinates are not needed."""
     return valid_rows(traj).select(*KEY).distinct()
-
-
-def bucketed_samples(traj: DataFrame, scan_bucket: int = SCAN_BUCKET) -> DataFrame:
-    return unique_samples(traj, scan_bucket=scan_bucket)

@@ -111,15 +111,6 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column |
     return d.select(*cols, F.greatest(F.col("_local"), F.col("_carry")).alias(out))
 
 
-def label_runs(df: DataFrame, keys: Sequence[str], order: str, starts: Column,
-               out: str = "run_start", width: int = SCAN_BUCKET) -> DataFrame:
-    """Label each row with the ``order`` value of the run it belongs to.
-
-    ``starts`` is a boolean column, true on the first row of each run.
-    """
-    return running_max(df, keys, order, F.when(starts, F.col(order)), out, width)
-
-
 def consecutive_runs(df: DataFrame, keys: Sequence[str], order: str,
                      width: int = SCAN_BUCKET, out: str = "run_start") -> DataFrame:
     """Label rows with the start of their run of consecutive ``order`` values.

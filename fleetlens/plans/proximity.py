@@ -101,11 +101,9 @@ def episodes_for_pairs(traj: DataFrame, robots: DataFrame, pairs: DataFrame,
     rb = robots.select(F.col("robot_id").alias("id_b"), F.col("name").alias("name_b"))
     resolved = (p.join(ra, "name_a").join(rb, "name_b")
                 .where(F.col("id_a") != F.col("id_b")))
-    # The listed pairs come from the caller, so their count bounds this side.
-    resolved = F.broadcast(resolved)
     ids = resolved.select(F.col("id_a").alias("robot_id")).union(
         resolved.select(F.col("id_b").alias("robot_id"))).distinct()
-    samples = unique_samples(traj.join(F.broadcast(ids), "robot_id", "left_semi"))
+    samples = unique_samples(traj.join(ids, "robot_id", "left_semi"))
     sa = samples.join(resolved, samples.robot_id == resolved.id_a).select(
         "name_a", "name_b", "tick", F.col("x_coord").alias("a_x"), F.col("y_coord").alias("a_y"))
     sb = samples.join(resolved, samples.robot_id == resolved.id_b).select(

@@ -50,3 +50,8 @@ def test_interval_join_is_an_equi_join(spark, small):
     plan = _plan(speed.interval_totals(spark, small))
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_close_pairs_are_joined_once(spark, small):
+    joins = lambda query: len(re.findall(r"^\(\d+\) \w+Join", _plan(query(spark, small)), re.M))
+    assert joins(pairs.first_contact) == joins(pairs.top_close_pairs) > 0
