@@ -255,7 +255,8 @@ def compact_trajectories(spark: SparkSession, path: str, store: str | None = Non
     Compacts ``store``; without one, writes the compacted rows of the tables
     folder to a new store.
     """
-    traj = read_table(spark, store or path, "trajectories")
+    traj = (st.read_any(spark, store, "trajectories", schemas.TRACK_ADDITIONS) if store
+            else read_table(spark, path, "trajectories"))
     store = store or scratch_path(spark, "store")
     st.replace(spark, store, "trajectories", traj.dropDuplicates(["trajectory_id"]),
                cluster_by=["robot_id", "tick"], sort_within=["robot_id", "tick"])

@@ -44,6 +44,13 @@ ROBOT_ADDITIONS = StructType([
     StructField("line_no", LongType(), False),
 ])
 
+# Samples added from position files as they stream in, with the file and text each came from.
+TRACK_ADDITIONS = StructType([
+    *TRAJECTORIES.fields,
+    StructField("path", StringType(), True),
+    StructField("raw", StringType(), True),
+])
+
 STORED = {
     "robots": ROBOTS,
     "trajectories": TRAJECTORIES,

@@ -17,6 +17,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens import schemas
 
@@ -113,9 +114,34 @@ def replace(spark: SparkSession, store: str, table: str, df: DataFrame,
     return entry
 
 
-def append(spark: SparkSession, store: str, table: str, df: DataFrame, batch_id: str) -> str:
+def without_rows(spark: SparkSession, store: str, table: str, gone: DataFrame, schema) -> dict[str, str]:
+    """Write the data folders of ``table`` that hold a key of ``gone`` anew, without those rows.
+
+    Returns the new folder of each old one, for :func:`append` to publish;
+    until then readers see the old rows.  Other folders are left alone.
+    """
+    keys, parts = gone.columns, (current(spark, store, table) or {"parts": []})["parts"]
+    if not parts or gone.isEmpty():
+        return {}
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    hit = (spark.read.schema(schema).parquet(*parts).select(*keys, folder.alias("_folder"))
+           .join(gone, keys, "left_semi").select("_folder").distinct())
+    names = {r["_folder"] for r in hit.collect()}
+    rewritten = {}
+    for part in parts:
+        if part.rsplit("/", 1)[-1] in names:
+            rewritten[part] = f"{table_dir(store, table)}/data-{uuid.uuid4().hex}"
+            (spark.read.schema(schema).parquet(part).join(gone, keys, "left_anti")
+             .repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(rewritten[part]))
+    return rewritten
+
+
+def append(spark: SparkSession, store: str, table: str, df: DataFrame, batch_id: str,
+           rewritten: dict[str, str] | None = None) -> str:
     """Add ``df`` to ``table`` as batch ``batch_id``; return the batch's data folder.
 
+    Data folders named in ``rewritten`` are exchanged in the same commit.
+
     If the batch is already published nothing is written.  Each attempt
     writes a fresh folder, so a rerun after a stop never reuses partial
     files; only the attempt that is published becomes part of the table.
@@ -126,9 +152,10 @@ def append(spark: SparkSession, store: str, table: str, df: DataFrame, batch_id:
         return done[batch_id]
     part = f"{table_dir(store, table)}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(part)
+    new = rewritten or {}
     entry = {"version": (prev["version"] + 1) if prev else 1,
-             "parts": (prev["parts"] if prev else []) + [part],
-             "batches": {**done, batch_id: part}}
+             "parts": [new.get(p, p) for p in (prev["parts"] if prev else [])] + [part],
+             "batches": {b: new.get(p, p) for b, p in done.items()} | {batch_id: part}}
     _publish(spark, store, table, entry)
     return part
 

@@ -18,9 +18,9 @@ tick, its robot's interval totals).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.geometry import euclidean
@@ -32,7 +32,7 @@ from fleetlens.operators.samples import unique_samples
 from fleetlens.operators.segments import segments_of
 from fleetlens.plans.common import DEFAULT_PAIR, robot_id_by_name
 from fleetlens.plans.speed import interval_segment_totals
-from fleetlens.session import scratch_path
+from fleetlens.session import cut, scratch_path
 from fleetlens.sources import landed
 from fleetlens.sources import store as st
 from fleetlens.sources.tables import read_table
@@ -61,11 +61,6 @@ TOTALS_SCHEMA = StructType([
     StructField("interval_id", LongType()), StructField("robot_id", LongType()),
     StructField("distance", DoubleType()), StructField("elapsed", LongType()),
     StructField("segments", LongType())])
-VALID_LINE_SCHEMA = StructType([
-    StructField("path", StringType()), StructField("line_no", LongType()),
-    StructField("raw", StringType()), StructField("robot_id", LongType()),
-    StructField("tick", LongType()), StructField("x_coord", DoubleType()),
-    StructField("y_coord", DoubleType())])
 
 
 # ------------------------------------------------------------ plumbing
@@ -93,6 +88,20 @@ def _applied(spark, store, table, batch_id: int) -> bool:
     return m is not None and int(m) >= batch_id
 
 
+def within(rows: DataFrame, *columns: str) -> Column:
+    """Whether a row lies in the ranges that ``columns`` have in ``rows``.
+
+    The ranges are constants, so a scan of the log, whose files are sorted by
+    robot and tick, skips the files and row groups outside them.
+    """
+    ends = rows.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]).collect()[0]
+    inside = F.lit(True)
+    for c in columns:
+        low, high = ends[f"min_{c}"], ends[f"max_{c}"]
+        inside = inside & (F.lit(False) if low is None else F.col(c).between(low, high))
+    return inside
+
+
 def canonical(rows: DataFrame) -> DataFrame:
     """First-stored valid row per (robot_id, tick)."""
     return rows.groupBy(*KEY).agg(
@@ -115,7 +124,7 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
     # batch's keys when they prove small at run time.
     keys = rows.select(*KEY).distinct()
     logged_before = st.read_parts(spark, "trajectories",
-                                  st.parts_before(spark, store, "trajectories", bid))
+                                  st.parts_before(spark, store, "trajectories", bid)).where(within(batch, *KEY))
     earlier = canonical(logged_before.join(keys, KEY, "left_semi"))
     part = st.published_batch(spark, store, "trajectories", bid)
     if part is None:
@@ -123,7 +132,8 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
         fresh = (rows.join(old, KEY, "left")
                  .where(F.col("_old").isNull() | (F.col("trajectory_id") < F.col("_old")))
                  .select("trajectory_id", "robot_id", "tick", "x_coord", "y_coord"))
-        part = st.append(spark, store, "trajectories", fresh, bid)
+        part = st.append(spark, store, "trajectories",
+                         fresh.repartitionByRange(*KEY).sortWithinPartitions(*KEY), bid)
     logged = spark.read.schema(schemas.TRAJECTORIES).parquet(part)
     had = earlier.select(*KEY, F.lit(True).alias("improved"))
     return (logged.join(had, KEY, "left")
@@ -169,7 +179,7 @@ def stream_extents(spark: SparkSession, path: str, store: str | None = None,
             F.greatest("max_x", "dmax_x").alias("max_x"), F.least("min_x", "dmin_x").alias("min_x"),
             F.greatest("max_y", "dmax_y").alias("max_y"), F.least("min_y", "dmin_y").alias("min_y"),
             (F.coalesce("samples", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("samples"))
-        logged = st.read(spark, store, "trajectories").withColumn(
+        logged = st.read(spark, store, "trajectories").where(within(batch, "robot_id")).withColumn(
             "bucket", F.floor(F.col("tick") / w).cast("bigint")).join(redo, keys, "left_semi")
         again = (canonical(logged).withColumn("bucket", F.floor(F.col("tick") / w).cast("bigint"))
                  .groupBy(*keys).agg(
@@ -200,7 +210,8 @@ def stream_activity_windows(spark: SparkSession, path: str, w: int = HOUR,
         if _applied(spark, store, "windows", batch_id):
             return
         bid = f"b{batch_id}"
-        before = st.read_parts(spark, "trajectories", st.parts_before(spark, store, "trajectories", bid))
+        before = st.read_parts(spark, "trajectories", st.parts_before(spark, store, "trajectories", bid)).where(
+            within(batch, "robot_id"))
         changes = merge_samples(spark, store, batch, batch_id).where(~F.col("improved"))
         new = changes.withColumn("window_start", window_start(F.col("tick"), w))
         touched = new.select("robot_id", "window_start").distinct()
@@ -239,7 +250,7 @@ def _update_close(spark, store, batch, batch_id, ida, idb, eps):
     if ida is None or idb is None or ida == idb:
         fresh = spark.createDataFrame([], CLOSE_SCHEMA)
     else:
-        s = canonical(st.read(spark, store, "trajectories").join(ticks, "tick", "left_semi"))
+        s = canonical(st.read(spark, store, "trajectories").where(within(batch, "tick")).join(ticks, "tick", "left_semi"))
         fresh = prox.pair_close(s, ida, idb, eps)
     return cur.unionByName(fresh), ticks
 
@@ -400,7 +411,8 @@ def stream_interval_totals(spark: SparkSession, path: str, store: str | None = N
         changes = merge_samples(spark, store, batch, batch_id).select(*KEY, "x_coord", "y_coord")
         robots = changes.select("robot_id").distinct()
         logged = st.read_parts(spark, "trajectories",
-                               st.parts_before(spark, store, "trajectories", bid)).join(
+                               st.parts_before(spark, store, "trajectories", bid)).where(
+            within(batch, "robot_id")).join(
             robots, "robot_id", "left_semi")
         # Old samples are the logged ones; new ones add the batch's changes.
         old_ranges = touched_ranges(logged.select(*KEY), changes, width)
@@ -454,41 +466,58 @@ def _new_lines(spark, store, table, batch, bid):
     return spark.read.schema(schemas.CSV_LINES).parquet(part)
 
 
+def _settle_lines(batch: DataFrame, held: DataFrame, rejected: DataFrame):
+    """Decide a batch of position lines against the samples and rejects stored before it.
+
+    Returns (new samples, rejects, keys of stored samples that a new one
+    replaces).  Of all lines for one robot and tick, the first path's counts,
+    whenever it arrives; samples stored without a path always stay.
+    """
+    line = ["path", "line_no"]
+    lines = (batch.groupBy(*line).agg(F.min("line").alias("line"))
+             .join(rejected.select(*line), line, "left_anti")
+             .join(held.select("path", F.col("tick").alias("line_no")), line, "left_anti"))
+    valid, rejects = landed.valid_tracks(lines)
+    holder = held.groupBy(*KEY).agg(F.min(F.struct("path", "raw")).alias("holder"))
+    met = cut(valid.join(holder, KEY, "left").withColumn(
+        "stays", F.col("holder").isNotNull() & F.coalesce(F.col("holder.path") < F.col("path"), F.lit(True))))
+    replaced = met.where(F.col("holder").isNotNull() & ~F.col("stays"))
+    duplicates = met.where("stays").select(*line, "raw").unionByName(
+        replaced.select("holder.path", F.col("tick").alias("line_no"), "holder.raw"))
+    return (met.where(~F.col("stays")).select(*KEY, "x_coord", "y_coord", "path", "raw"),
+            rejects.unionByName(duplicates.withColumn("reason", F.lit("duplicate"))), replaced.select(*KEY))
+
+
 def stream_ingest_trajectory_files(spark: SparkSession, path: str, store: str | None = None,
                                    checkpoint: str | None = None) -> DataFrame:
-    """Ingest landed position lines as they arrive into the samples table.
-
-    Every micro-batch logs its new lines, writes the rejects it can decide
-    on arrival (blank, field count, bad value, NaN, or a tick an earlier
-    file of the same robot already holds) and logs the valid lines.  The
-    samples table is the first file's line per (robot_id, tick) among the
-    logged valid lines, so a line that arrives late for an earlier file
-    still wins.
+    """Ingest landed position lines as they arrive into the store's samples table.
+
+    After every micro-batch, the store's ``trajectories`` and
+    ``trajectory_rejects`` hold what the batch loader makes of the lines that
+    have arrived so far; only the ids differ.  A sample keeps its id, which
+    holds the number of its micro-batch.  When a file's line arrives after a
+    later file's line for the same robot and tick, it replaces that one, and
+    only the data folders with replaced samples are written again.
     """
     store, checkpoint = _paths(spark, store, checkpoint, "ingest")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"b{batch_id}"
-        lines = _new_lines(spark, store, "landed_lines", batch, bid)
-        c = landed.classify_tracks(lines)
-        if st.published_batch(spark, store, "valid_lines", bid) is None:
-            earlier = st.read_any(spark, store, "valid_lines", VALID_LINE_SCHEMA)
-            ok = c.where(F.col("reason").isNull()).select(*VALID_LINE_SCHEMA.fieldNames())
-            held = (earlier.join(ok.select(*KEY).distinct(), KEY, "left_semi")
-                    .groupBy(*KEY).agg(F.min("path").alias("_held")))
-            late_dup = (ok.join(held, KEY).where(F.col("path") > F.col("_held"))
-                        .select("path", "line_no", "raw", F.lit("duplicate").alias("reason")))
-            rejects = c.where(F.col("reason").isNotNull()).select(*landed.REJECT_COLS)
-            st.append(spark, store, "trajectory_rejects", rejects.unionByName(late_dup), bid)
-            st.append(spark, store, "valid_lines", ok, bid)
+        bid = f"lines-{batch_id}"
+        if st.published_batch(spark, store, "trajectories", bid) is not None:
+            return
+        sources = batch.select(landed.track_robot_id(F.col("path")).alias("robot_id"), F.col("line_no").alias("tick"))
+        held = st.read_any(spark, store, "trajectories", schemas.TRACK_ADDITIONS).where(within(sources, *KEY))
+        rejected = st.read_parts(spark, "trajectory_rejects",
+                                 st.parts_before(spark, store, "trajectory_rejects", bid))
+        new, rejects, replaced = _settle_lines(batch, held, rejected)
+        numbered = dense_number(new, ["robot_id", "path", "tick"], "_n").select(
+            (F.lit((batch_id + 1) << 40) + F.col("_n")).alias("trajectory_id"), *new.columns)
+        st.append(spark, store, "trajectory_rejects", rejects, bid)
+        st.append(spark, store, "trajectories", numbered, bid,
+                  st.without_rows(spark, store, "trajectories", replaced, schemas.TRACK_ADDITIONS))
 
     run(source(spark, path, "trajectory_csv_lines"), apply, checkpoint)
-    valid = st.read_any(spark, store, "valid_lines", VALID_LINE_SCHEMA)
-    first = valid.groupBy(*KEY).agg(F.min("path").alias("_first"))
-    kept = valid.join(first, KEY).where(F.col("path") == F.col("_first"))
-    rows = kept.select("robot_id", "path", "tick", "x_coord", "y_coord")
-    return dense_number(rows, ["robot_id", "path", "tick"], "trajectory_id").select(
-        "trajectory_id", "robot_id", "tick", "x_coord", "y_coord").orderBy("robot_id", "tick")
+    return st.read(spark, store, "trajectories").orderBy("robot_id", "tick")
 
 
 def stream_registry_appends(spark: SparkSession, path: str, store: str | None = None,

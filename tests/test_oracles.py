@@ -31,6 +31,7 @@ CASES = [
     (tracks.tick_gaps, tracks.TICK_GAPS_SQL),
     (tracks.continuous_runs, tracks.CONTINUOUS_RUNS_SQL),
     (tracks.stationary_periods, tracks.STATIONARY_PERIODS_SQL),
+    (tracks.robot_trips, tracks.ROBOT_TRIPS_SQL),
     (tracks.downsampled_tracks, tracks.DOWNSAMPLED_TRACKS_SQL),
     (tracks.fleet_position_asof, tracks.FLEET_POSITION_ASOF_SQL),
     (tracks.late_samples, tracks.LATE_SAMPLES_SQL),

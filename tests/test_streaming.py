@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 
+from fleetlens import schemas
 from fleetlens.plans import extents, fleet, proximity, speed
 from fleetlens.sources import landed
+from fleetlens.sources import store as st
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs
 
@@ -80,14 +82,62 @@ def test_stream_ingest_equals_batch_load(spark, odd):
     for i, c in enumerate(chunks[1:], start=1):
         _land(spark, out, c, schema, i)
     got = jobs.stream_ingest_trajectory_files(spark, folder, store=store)
-    want, _ = landed.load_tracks(read_table(spark, odd, "trajectory_csv_lines"))
+    _same_as_batch_load(spark, store, got, read_table(spark, odd, "trajectory_csv_lines"))
+
+
+def _same_as_batch_load(spark, store, got, lines):
+    want, rejects = landed.load_tracks(lines)
     cols = ["robot_id", "tick", "x_coord", "y_coord"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
     assert got.select("trajectory_id").distinct().count() == got.count()
+    assert sorted(st.read(spark, store, "trajectory_rejects").collect()) == sorted(rejects.collect())
+
+
+@pytest.mark.parametrize("arrivals", [["ab"], ["a", "b"], ["b", "a"], ["b", "ab", "b"]])
+def test_two_files_of_one_robot_in_any_order(spark, arrivals):
+    # Made-up lines: both files name robot 7; tick 2 is bad in the first file, tick 4 is only in the second.
+    files = {"a": [("a/t7.csv", 1, "1,1"), ("a/t7.csv", 2, "oops"), ("a/t7.csv", 3, "3,3")],
+             "b": [("b/t7.csv", n, f"{n}0,0") for n in (1, 2, 3, 4)]}
+    folder = tempfile.mkdtemp(prefix="fleetlens-arrivals-")
+    out = os.path.join(folder, "trajectory_csv_lines.parquet")
+    os.makedirs(out)
+    store, ids = tempfile.mkdtemp(prefix="fleetlens-stream-"), {}
+    arrived = []
+    for i, names in enumerate(arrivals):
+        rows = [r for name in names for r in files[name]]
+        arrived += rows
+        _land(spark, out, rows, schemas.CSV_LINES, i)
+        got = jobs.stream_ingest_trajectory_files(spark, folder, store=store)
+        _same_as_batch_load(spark, store, got, spark.createDataFrame(arrived, schemas.CSV_LINES))
+        now = {(r.tick, r.x_coord): r.trajectory_id for r in got.collect()}
+        assert all(now[k] == ids[k] for k in now.keys() & ids.keys())
+        ids = now
+
+
+def test_stream_ingest_resumes_between_its_commits(spark, monkeypatch):
+    # Made-up lines; the job stops after it has stored the rejects and before the samples.
+    folder = tempfile.mkdtemp(prefix="fleetlens-arrivals-")
+    out = os.path.join(folder, "trajectory_csv_lines.parquet")
+    os.makedirs(out)
+    lines = [("a/t7.csv", 1, "1,1"), ("a/t7.csv", 2, "oops"), ("b/t7.csv", 1, "2,2")]
+    _land(spark, out, lines, schemas.CSV_LINES, 0)
+    store = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    append = st.append
+
+    def stop(spark, store, table, *rest):
+        if table == "trajectories":
+            raise RuntimeError("stopped")
+        return append(spark, store, table, *rest)
+
+    monkeypatch.setattr(st, "append", stop)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.stream_ingest_trajectory_files(spark, folder, store=store)
+    monkeypatch.undo()
+    got = jobs.stream_ingest_trajectory_files(spark, folder, store=store)
+    _same_as_batch_load(spark, store, got, spark.createDataFrame(lines, schemas.CSV_LINES))
 
 
 def test_stream_registry_equals_batch_append(spark, odd):
-    from fleetlens.sources import store as st
     folder, out, chunks, schema = _staged_folder(spark, odd, "robot_csv_lines", 3)
     store = tempfile.mkdtemp(prefix="fleetlens-stream-")
     _land(spark, out, chunks[0], schema, 0)
@@ -99,15 +149,10 @@ def test_stream_registry_equals_batch_append(spark, odd):
     acc, _ = landed.load_registry(read_table(spark, odd, "robot_csv_lines"), stored)
     want = stored.unionByName(acc.select("robot_id", "name"))
     assert sorted(got.collect()) == sorted(want.collect())
-    rejects = st.read_any(spark, store, "registry_rejects", landed_rejects_schema())
+    rejects = st.read_any(spark, store, "registry_rejects", schemas.REJECTS)
     assert rejects.count() > 0
 
 
-def landed_rejects_schema():
-    from fleetlens import schemas
-    return schemas.REJECTS
-
-
 @pytest.mark.parametrize("width", [5, 1000])
 def test_incremental_interval_totals_with_narrow_buckets(spark, odd, width):
     folder, out, chunks, schema = _staged_folder(spark, odd, "trajectories", 5)
