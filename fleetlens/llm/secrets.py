@@ -4,7 +4,7 @@ A byte-pair vocabulary spells ordinary text with few tokens, because it has
 learned the strings that people write.  Random strings hold nothing it knows:
 they cost a token for every one or two characters.  Long unbroken strings with
 a low number of characters per token are therefore reported, unless they have
-the form of a digest, a UUID or a plain identifier.
+the form of a digest or a UUID, or are identifiers made of words it knows.
 
 Spans are given as ``kind:start:end`` in code points, end exclusive.
 """
@@ -34,12 +34,14 @@ SHAPES = {
 ANY_CASE = {"assign"}
 #: How a vocabulary file's tokenizer cuts a text before it merges bytes.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Strings that look random and are none: digests (MD5, SHA-1, SHA-2), UUIDs, numbers, and
-#: identifiers made of words, such as snake_case, kebab-case and camelCase names with a number.
+#: Strings that look random and are none: digests (MD5, SHA-1, SHA-2), UUIDs and numbers.
 ORDINARY = re.compile(
     r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_-]+"
-    r"|([A-Za-z]?[a-z]+|[A-Z]+)([_/+-]*([A-Z]?[a-z]+|[A-Z]+))*[_-]?[0-9]{0,4}")
+    r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_-]+")
+#: The form of snake_case, kebab-case and camelCase names with a number, and their parts.
+#: Runs of letters and of separators alternate, so a string can be matched in one way only.
+IDENTIFIER = re.compile(r"[A-Za-z]+([_/+-]+[A-Za-z]+)*[_-]?[0-9]{0,4}")
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def encoding_of(vocabulary: bytes) -> tiktoken.Encoding:
@@ -65,16 +67,23 @@ def _compiled() -> dict[str, re.Pattern]:
     return {kind: re.compile(x, re.ASCII | re.IGNORECASE * (kind in ANY_CASE)) for kind, x in patterns.items()}
 
 
+def _made_of_words(value: str, count_tokens: Callable[[str], int], max_ratio: float) -> bool:
+    """Whether ``value`` is an identifier whose parts each are one token or have long tokens."""
+    return IDENTIFIER.fullmatch(value) is not None and all(
+        (n := count_tokens(part)) == 1 or len(part) > max_ratio * n for part in PART.findall(value))
+
+
 def random_spans(text: str, count_tokens: Callable[[str], int], least: int = 20,
                  max_ratio: float = 2.0) -> list[tuple[int, int, str]]:
     """Unbroken strings of ``least`` characters or more with at most ``max_ratio`` characters per token.
 
-    Only strings that mix digits with letters, or cases within a word, are tokenized.
+    Short words and separators cost identifiers many tokens, so these are judged by their parts.
     """
     found = []
     for m in re.finditer(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{least},}}", text, re.ASCII):
         value = m[0].strip("-_/+")
-        if len(value) >= least and not ORDINARY.fullmatch(value) and len(value) <= max_ratio * count_tokens(value):
+        if (len(value) >= least and not ORDINARY.fullmatch(value) and len(value) <= max_ratio * count_tokens(value)
+                and not _made_of_words(value, count_tokens, max_ratio)):
             found.append((*m.span(), "random"))
     return found
 
