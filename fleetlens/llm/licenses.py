@@ -1,17 +1,17 @@
 """Finding licence notices by a positional index of their rare words.
 
-Templates of notices are indexed by word and position.  From each text the
-licence words that fewest texts hold are looked up.  Each of them puts a
-template at a place in the text, and the words expected there are compared.  A
-notice counts if the words found carry enough weight and all words of the
-template's key phrase stand in place.
+A notice counts if its words that stand in place carry enough weight and those
+of its key phrase are complete.  No notice can therefore be without the word of
+its key phrase that fewest texts hold.  Wherever this word stands, it puts the
+notice's template at a place in the text, and the words expected there are
+compared.  Notices are found independently of what else a text holds.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import materialise, read_table, words_of
@@ -37,7 +37,7 @@ NOTICES = [
     ("cc0", "dedicated to the public domain under cc0", "public domain under cc0"),
     ("unlicense", "free and unencumbered software released into the public domain", "unencumbered software"),
 ]
-#: Words of the notices that are too common to be looked up.
+#: Words of the notices that are too common to be looked up; every key phrase has others.
 COMMON = set("a and any are by for free in into is of or person the this to under use version with without 0 2 3 4".split())
 
 
@@ -50,17 +50,15 @@ def _postings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "notice int, label string, at int, word string, needed boolean")
 
 
-def find_licenses(docs: DataFrame, looked_up: int = 4, least: float = 0.6, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, least: float = 0.6, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licence phrases and notices of every row.
 
     Returns ``id``, ``n_words``, ``n_base`` (places where a phrase of
     ``PHRASES`` stands), ``first_word`` and ``last_word`` (the smallest and
     largest start of one, null without any), ``base_labels``, ``labels`` (with
     those of notices) and ``score``: 1 for a phrase, else the largest share of a
-    notice's weight that was found, or 0.  ``looked_up`` is the number of a
-    text's rarest licence words that are looked up, in all their places.  Null
-    texts have no words.  Repeated rows are returned as often as given.
+    notice's weight that was found, or 0.  Null texts have no words.  Repeated
+    rows are returned as often as given.
     """
     spark = docs.sparkSession
     rare = sorted({w for _, notice, _ in NOTICES for w in notice.split()} - COMMON)
@@ -91,14 +89,13 @@ def find_licenses(docs: DataFrame, looked_up: int = 4, least: float = 0.6, id_co
     total = base.count()
     weights = (lookups.groupBy("word").agg(F.countDistinct("row").alias("texts"))
                .select("word", F.log(F.lit(total + 1.0) / F.col("texts")).alias("weight")))
-    rank = F.dense_rank().over(Window.partitionBy("row").orderBy(F.desc("weight"), "word"))
-    anchors = lookups.join(F.broadcast(weights), "word").withColumn("rank", rank).where(F.col("rank") <= looked_up)
-    postings = _postings(spark)
-    weighed = postings.join(weights, "word", "left").withColumn("weight", F.coalesce("weight", F.lit(0.1)))
+    weighed = _postings(spark).join(weights, "word", "left").withColumn("weight", F.coalesce("weight", F.lit(0.1)))
+    rarity = F.when(F.col("needed") & F.col("word").isin(rare), F.col("weight"))
     notices = weighed.groupBy("notice", "label").agg(
-        F.collect_list(F.struct("at", "word", "needed", "weight")).alias("expected"), F.sum("weight").alias("whole"))
-    put = (anchors.join(F.broadcast(postings.select("notice", "word", F.col("at").alias("there"))), "word")
-           .join(F.broadcast(notices), "notice"))
+        F.collect_list(F.struct("at", "word", "needed", "weight")).alias("expected"), F.sum("weight").alias("whole"),
+        F.max_by(F.struct("word", "at"), rarity).alias("anchor"))
+    put = lookups.join(F.broadcast(notices.select("label", "expected", "whole", F.col("anchor.word").alias("word"),
+                                                  F.col("anchor.at").alias("there"))), "word")
     begin = F.greatest(F.col("at") + 1 - longest, F.lit(0))  # the first of the words kept beside each place
     stands = lambda x: F.get("near", F.col("at") - F.col("there") + x["at"] - begin).eqNullSafe(x["word"])
     share = F.aggregate("expected", F.lit(0.0), lambda sum_, x: sum_ + F.when(stands(x), x["weight"]).otherwise(0.0)) / F.col("whole")
