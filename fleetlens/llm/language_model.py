@@ -7,12 +7,14 @@ next shorter context, in which the bytes already ruled out no longer count.
 Below the empty context all bytes left are equally likely.
 
 The counts come from every training text.  Because nothing adapts while
-scoring, each context's distribution is worked out once.  The trie keeps all
-contexts of up to two bytes, and of those of three bytes the most frequent
-ones: at most 131,328 contexts of 256 bytes, which bounds the model at 135 MB
-at any corpus size.  In place of a context left out, the next shorter one is used.
-
-Beside it stands a word-frequency baseline, whose counts grow with the corpus:
+scoring, each context's distribution is worked out once.  All contexts of up to
+two bytes and the most frequent ones of three are sent to the tasks: at most
+131,328 contexts of 256 bytes, or 135 MB.  All other contexts of three bytes
+stay in a table that grows with the corpus.  It tells how much more likely each
+byte is there than after the next shorter context, and is joined to the texts
+that hold them, so a score does not depend on which contexts were sent.
+
+Beside it stands a word-frequency baseline, which is split in the same way:
 only the most frequent words are sent to the tasks, and all others are joined.
 """
 
@@ -24,7 +26,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ EDGE = 0xFF
 END = b" "
 #: Bytes of text that are counted or looked up at once.
 BLOCK = 1 << 22
-#: Contexts of three bytes that the trie keeps.
+#: Contexts of three bytes that are sent to the tasks; the others are joined.
 CONTEXTS = 1 << 16
 
 
@@ -125,10 +127,10 @@ def most_frequent(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(step >= limit) if limit is not None else rows.limit(0)
 
 
-def frequent_grams(grams: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def frequent_grams(grams: DataFrame, contexts: int = CONTEXTS) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """By context length, codes and counts: all of two bytes, and those of the most frequent of three."""
     context = F.substring("key", 1, 3)
-    kept = most_frequent(grams.groupBy(context.alias("context")).agg(F.sum("n").alias("n")), CONTEXTS)
+    kept = most_frequent(grams.groupBy(context.alias("context")).agg(F.sum("n").alias("n")), contexts)
     three = grams.join(F.broadcast(kept.select("context")), context == F.col("context")).select("key", "n")
     two = grams.groupBy(F.substring("key", 2, 3).alias("key")).agg(F.sum("n").alias("n"))
     found = {}
@@ -165,24 +167,66 @@ def byte_model(grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndar
     return np.array(names, np.int64), np.log10(np.array(rows, np.float32))
 
 
-def context_rows(names: np.ndarray) -> np.ndarray:
-    """Row of the longest kept context for each three bytes."""
+def short_rows(names: np.ndarray) -> np.ndarray:
+    """Row of the longest context for each two bytes."""
     two = np.arange(1 << 16, dtype=np.int32) & 255
-    place = np.arange(256, 256 + len(names), dtype=np.int32)
-    short = names >= 1 << 24
-    two[names[short] & 0xFFFF] = place[short]
-    three = np.tile(two, 256)
-    three[names[~short]] = place[~short]
+    short = np.flatnonzero(names >= 1 << 24)
+    two[names[short] & 0xFFFF] = 256 + short
+    return two
+
+
+def context_rows(names: np.ndarray) -> np.ndarray:
+    """Row of the longest context in the model for each three bytes."""
+    three = np.tile(short_rows(names), 256)
+    long = np.flatnonzero(names < 1 << 24)
+    three[names[long]] = 256 + long
     return three
 
 
-def text_score(text: bytes, index: np.ndarray, table: np.ndarray) -> float:
-    """log10 probability of the whole text and its end."""
-    flat = table.reshape(-1)
-    return float(sum(flat[(index[codes >> 8] << 8) + (codes & 255)].sum(dtype=np.float64) for codes in _codes(text)))
+def text_score(text: bytes, index: np.ndarray, table: np.ndarray, first: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """log10 probability of the whole text and its end, and what a shorter context than three bytes scored.
+
+    The latter are distinct codes and their counts.  Contexts of three bytes start at the row ``first``.
+    """
+    flat, score, short = table.reshape(-1), 0.0, []
+    for codes in _codes(text):
+        rows = index[codes >> 8]
+        score += float(flat[(rows << 8) + (codes & 255)].sum(dtype=np.float64))
+        short.append(np.unique(codes[rows < first], return_counts=True))
+    return score, *(short[0] if len(short) == 1 else _merged(short))
+
+
+def context_gains(grams: DataFrame, model: Broadcast) -> DataFrame:
+    """For each context of three bytes that ``model`` lacks, what it adds to the log10 probabilities of the next shorter one.
+
+    ``bytes`` are its followers and ``gains`` what each gains; any other byte gains ``other``.
+    """
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, table = model.value[:2]
+        two, sent = short_rows(names), set(names[names < 1 << 24].tolist())
+        for batch in batches:
+            out: dict[str, list] = {x: [] for x in ("context", "bytes", "gains", "other")}
+            for key, followers in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                context = int.from_bytes(key, "big")
+                if context in sent:
+                    continue
+                counts = np.zeros(256)
+                for x in followers:
+                    counts[x["key"][3]] = x["n"]
+                shorter = table[two[context & 0xFFFF]].astype(float)
+                more, seen = np.log10(_blend(counts, 10 ** shorter)) - shorter, np.flatnonzero(counts)
+                for name, value in (("context", context), ("bytes", seen), ("gains", more[seen]),
+                                    ("other", more[counts.argmin()])):
+                    out[name].append(value)
+            types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out.values(), types)], [*out])
+
+    return (grams.groupBy(F.substring("key", 1, 3).alias("context")).agg(F.collect_list(F.struct("key", "n")))
+            .mapInArrow(gains, "context long, bytes array<long>, gains array<double>, other double"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 100_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 100_000, contexts: int = CONTEXTS) -> DataFrame:
     """``docs`` (``id``, ``text``) scored by a model of ``training`` (``text``).
 
     Returns ``id``, ``score`` (log10 probability of the text), ``n_tokens``,
@@ -190,48 +234,59 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = 100_000) -
     probability, with one added to each word's count.  Null texts count as
     empty; every text has one end token.  Without training texts all bytes are
     equally likely and no token is known.  Each row is scored by itself, so
-    repeated ids and texts are returned as often as given.
+    repeated ids and texts are returned as often as given.  ``frequent`` words
+    and ``contexts`` of three bytes are sent to the tasks, which changes no result.
     """
     spark = docs.sparkSession
     counts = materialise(corpus_counts(training.select("text")), "corpus-counts")
-    grams = frequent_grams(counts.where("kind = 'gram'").select("key", "n"))
+    grams = counts.where("kind = 'gram'").select("key", "n")
     words = counts.where("kind = 'word'").select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = {bytes(r[0]): r[1] for r in most_frequent(words, frequent).collect()}
-    sent = spark.sparkContext.broadcast((*byte_model(grams), top))
+    sent = spark.sparkContext.broadcast((*byte_model(frequent_grams(grams, contexts)), top))
     kind = docs.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table, known = sent.value
-        index = context_rows(names)
+        index, first = context_rows(names), 256 + np.count_nonzero(names >= 1 << 24)
         logs = {word: log10(n + 1) for word, n in known.items()}
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            out: dict[str, list] = {x: [] for x in ("row", "score", "n_tokens", "n_known", "logs", "words", "times")}
+            out: dict[str, list] = {x: [] for x in ("row", "score", "n_tokens", "n_known", "logs", "words", "times", "codes", "code_times")}
             for text in text_bytes(batch.column(1)):
                 seen = Counter(text.lower().split())
                 seen[END] = 1
                 rare = [x for x in seen if x not in logs]
                 times = [seen[x] for x in rare]
                 total = seen.total()
-                for name, value in (("row", row), ("score", text_score(text, index, table)), ("n_tokens", total),
+                log, codes, code_times = text_score(text, index, table, first)
+                for name, value in (("row", row), ("score", log), ("n_tokens", total),
+                                    ("codes", codes), ("code_times", code_times),
                                     ("n_known", total - sum(times)), ("words", rare), ("times", times),
                                     ("logs", sum(logs[x] * n for x, n in seen.items() if x in logs))):
                     out[name].append(value)
                 row += 1
-            types = (pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
+            types = (pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()),
+                     *[pa.list_(pa.int64())] * 3)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, t) for x, t in zip(out.values(), types))], ["id", *out])
 
     scored = materialise(docs.select("id", "text").mapInArrow(
         score, f"id {kind}, row long, score double, n_tokens long, n_known long, logs double, "
-               "words array<binary>, times array<long>"), "text-scores")
+               "words array<binary>, times array<long>, codes array<long>, code_times array<long>"), "text-scores")
     rare = (scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("x"))
             .select("row", F.col("x.words").alias("key"), F.col("x.times").alias("times")))
-    found = (rare.join(words, "key").groupBy("row")
-             .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
-    return scored.drop("words", "times").join(found, "row", "left").select(
-        "id", "score", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+    known = rare.join(words, "key").select(
+        "row", F.col("times").alias("more"), (F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"), F.lit(0.0).alias("gain"))
+    short = (scored.select("row", F.explode(F.arrays_zip("codes", "code_times")).alias("x"))
+             .select("row", F.shiftright("x.codes", 8).alias("context"), F.col("x.codes").bitwiseAND(255).alias("byte"),
+                     F.col("x.code_times").alias("times")))
+    gain = F.coalesce(F.get("gains", (F.array_position("bytes", F.col("byte")) - 1).cast("int")), "other")
+    gained = short.join(context_gains(grams, sent), "context").select(
+        "row", F.lit(0).cast("long").alias("more"), F.lit(0.0).alias("more_logs"), (F.col("times") * gain).alias("gain"))
+    found = known.union(gained).groupBy("row").agg(*[F.sum(x).alias(x) for x in ("more", "more_logs", "gain")])
+    return scored.drop("words", "times", "codes", "code_times").join(found, "row", "left").select(
+        "id", (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(size[0]).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
          - F.col("n_tokens") * log10(size[0] + size[1] + 1)).alias("base_score"))
