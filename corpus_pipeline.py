@@ -8,7 +8,7 @@ shared scratch folder and reads it back for the next one.
 2. ``near_duplicates`` keeps one document of each SimHash group.
 3. ``decontamination`` drops documents that hold a benchmark passage.
 4. ``secrets`` replaces credentials and random strings in the texts.
-5. ``pieces`` adds each text's piece ids.
+5. ``pieces`` adds each text's piece ids and whether decoding them restores it.
 """
 
 from __future__ import annotations
@@ -57,8 +57,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_path: str) -> Data
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """All documents with the column ``pieces``."""
-    return pieces.encode(docs, pieces.default_pieces())
+    """All documents with the columns ``pieces`` and ``restored``: whether decoding the pieces gives the text."""
+    model = pieces.default_pieces()
+    decoded = pieces.decode(pieces.encode(docs, model), model, text_column="_decoded")
+    return decoded.withColumn("restored", F.col("_decoded").eqNullSafe(F.col("text"))).drop("_decoded")
 
 
 STAGES = [
