@@ -67,13 +67,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def batches_of(columns: dict[str, pa.DataType], rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    """Record batches of up to 50,000 of the given rows, so that output never piles up."""
+def batches_of(columns: dict[str, pa.DataType], entries: Iterator[tuple], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Record batches of up to ``rows`` of the given entries, so that output never piles up."""
     schema = pa.schema(list(columns.items()))
     block: list[tuple] = []
-    for row in rows:
-        block.append(row)
-        if len(block) == 50_000:
+    for entry in entries:
+        block.append(entry)
+        if len(block) == rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*block), schema.types)], schema=schema)
             block = []

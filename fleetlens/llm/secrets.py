@@ -44,10 +44,10 @@ IDENTIFIER = re.compile(r"[A-Za-z]+([_/+-]+[A-Za-z]+)*[_-]?[0-9]{0,4}")
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-def encoding_of(vocabulary: bytes) -> tiktoken.Encoding:
+def encoding_of(vocabulary: bytes, special: dict[str, int] | None = None) -> tiktoken.Encoding:
     """The tokenizer of a vocabulary file's content: lines of a base64 token and its rank."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special or {})
 
 
 def shaped_spans(text: str) -> list[tuple[int, int, str]]:
