@@ -28,6 +28,8 @@ from fleetlens.llm.common import materialise, read_table
 
 #: The bit table's size in 64-bit numbers: 16 MB.
 TABLE = 1 << 21
+#: The bit table is put together from parts of this size.
+PART = 1 << 10
 #: Texts are taken in blocks of about this many bytes.
 BLOCK = 8 << 20
 _STEP = 0x9E3779B97F4A7C15  # odd, so that a phrase's key depends on the order of its words
@@ -117,12 +119,18 @@ def _bits(phrases: DataFrame) -> np.ndarray:
                 keys.append(reduce(lambda key, x: (key * _STEP + int(x)) % (1 << 64), _keys_of(phrase.split(" "), group), 0))
             yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, dtype=np.uint64).view(np.int64))], ["key"])
 
+    def set_bits(keys: pa.Table) -> pa.Table:
+        found = keys.column("key").to_numpy().view(np.uint64)
+        part = np.zeros(PART, dtype=np.uint64)
+        np.bitwise_or.at(part, ((found >> np.uint64(6)) % np.uint64(PART)).astype(np.int64), np.uint64(1) << (found & np.uint64(63)))
+        return pa.table({"part": keys.column("part")[:1], "bits": pa.array([part.tobytes()], pa.binary())})
+
     keys = phrases.select("grp", "phrase").mapInArrow(scan, "key long")
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    found = (keys.groupBy((F.shiftrightunsigned("key", 6) % TABLE).alias("at")).agg(F.bit_or(bit).alias("bits"))).toPandas()
-    table = np.zeros(TABLE, dtype=np.uint64)
-    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return table
+    parts = keys.withColumn("part", (F.shiftrightunsigned("key", 6) % TABLE / PART).cast("int")).groupBy("part")
+    table = np.zeros((TABLE // PART, PART), dtype=np.uint64)
+    for part, bits in parts.applyInArrow(set_bits, "part int, bits binary").toLocalIterator():
+        table[part] = np.frombuffer(bits, np.uint64)
+    return table.ravel()
 
 
 def frequent_phrases(texts: DataFrame, least: int = 10, longest: int = 3, share: float = 0.125) -> DataFrame:
@@ -144,6 +152,8 @@ def frequent_phrases(texts: DataFrame, least: int = 10, longest: int = 3, share:
         wider = now | _bits(passes[-1].where((F.col("words") > 0) & (F.col("words") < longest)))
         if (wider == now).all():
             return reduce(DataFrame.unionByName, passes)
+        if before is not None:
+            before.unpersist()
         before, now = sent[0], wider
 
 
