@@ -31,7 +31,7 @@ TABLE = 1 << 21
 #: The bit table is put together from parts of this size.
 PART = 1 << 10
 #: Texts are taken in blocks of about this many bytes.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 _STEP = 0x9E3779B97F4A7C15  # odd, so that a phrase's key depends on the order of its words
 
 
