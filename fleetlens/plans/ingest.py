@@ -186,12 +186,14 @@ def append_trajectory_batch(spark: SparkSession, path: str, store: str) -> DataF
     already stored is rejected as a duplicate.  Added rows are numbered on
     from the stored maximum trajectory_id in (robot_id, path, tick) order.
     The batch is identified by its content, so a rerun after completion or
-    after a stop adds nothing twice.  Returns the added rows.
+    after a stop adds nothing twice, until the stored samples are replaced.
+    Returns the added rows.
     """
     lines = _lines(spark, path, "trajectory_csv_lines")
     batch = batch_fingerprint(lines)
     done = st.published_batch(spark, store, "trajectories", batch)
     if done is None:
+        version = (st.current(spark, store, "trajectories") or {"version": 0})["version"]
         stored = st.read(spark, store, "trajectories")
         kept, rejects = landed.valid_tracks(lines)
         keys = stored.select("robot_id", "tick").distinct()
@@ -203,7 +205,7 @@ def append_trajectory_batch(spark: SparkSession, path: str, store: str) -> DataF
         numbered = dense_number(new, ["robot_id", "path", "tick"], "_n").select(
             (F.col("_n") + F.lit(int(top))).alias("trajectory_id"),
             "robot_id", "tick", "x_coord", "y_coord")
-        st.append(spark, store, "trajectory_rejects", rejects.unionByName(again), batch)
+        st.append(spark, store, "trajectory_rejects", rejects.unionByName(again), f"{batch}-{version}")
         done = st.append(spark, store, "trajectories", numbered, batch)
     return spark.read.schema(schemas.TRAJECTORIES).parquet(done).orderBy("robot_id", "tick")
 

@@ -44,19 +44,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used
     as is.  Only when nothing is set (local runs and tests) a fresh private
-    folder is created.
+    folder is created, once per Spark context.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = jdir.get() if jdir.isDefined() else None
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        current = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context._jsc.sc().getCheckpointDir()
+    if in_use.isDefined():
+        return named or in_use.get()
+    if not named and not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = named or tempfile.mkdtemp(prefix="fleetlens-ckpt-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -73,6 +73,18 @@ def test_append_robots_again_after_a_stop_or_a_replacement(spark, small, monkeyp
     assert st.read(spark, store, "robots").count() == read_table(spark, small, "robots").count() + len(added)
 
 
+def test_rejects_are_stored_again_after_a_rebuild(spark, small):
+    store = tempfile.mkdtemp(prefix="fleetlens-store-")
+    ingest.rebuild_store(spark, small, store)
+    loaded = st.read(spark, store, "trajectories")
+    rejects = lambda: st.read(spark, store, "trajectory_rejects").where("reason = 'duplicate'").count()
+    assert ingest.append_trajectory_batch(spark, small, store).count() == 0
+    again = rejects()
+    st.replace(spark, store, "trajectories", loaded)
+    assert ingest.append_trajectory_batch(spark, small, store).count() == 0
+    assert again >= loaded.count() and rejects() == 2 * again
+
+
 def test_compact_reads_the_store_it_is_given(spark, small):
     store = _seeded(spark, small, "trajectories")
     added = ingest.append_trajectory_batch(spark, small, store).count()
