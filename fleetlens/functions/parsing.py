@@ -64,7 +64,7 @@ def is_decimal_text(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Double from text accepted by ``is_decimal_text``; null otherwise."""
-    return (F.when(text.rlike(_NAN), F.lit(float("nan")))
+    return (F.when(text.rlike(_DECIMAL), strip_space(text).try_cast("double"))  # nearly all fields end here
+            .when(text.rlike(_NAN), F.lit(float("nan")))
             .when(text.rlike(_NEG_INF), F.lit(float("-inf")))
-            .when(text.rlike(_POS_INF), F.lit(float("inf")))
-            .when(text.rlike(_DECIMAL), strip_space(text).try_cast("double")))
+            .when(text.rlike(_POS_INF), F.lit(float("inf"))))

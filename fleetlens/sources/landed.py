@@ -18,7 +18,7 @@ generation with no Python per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import (clean_line, csv_fields, parse_decimal, parse_integer,
@@ -34,8 +34,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (path, line_no) with ``raw`` (BOM and trailing CR removed) and ``fields``."""
     d = lines.select("path", "line_no", "line").distinct()
     d = d.select("path", "line_no", clean_line(F.col("line")).alias("raw"))
-    d = d.withColumn("fields", F.transform(csv_fields(F.col("raw")), unquote))
-    return d
+    quoted = F.transform(csv_fields(F.col("raw")), unquote)
+    return d.withColumn("fields", F.when(F.contains("raw", F.lit('"')), quoted).otherwise(F.split("raw", ",")))
 
 
 def _settle(classified: DataFrame) -> DataFrame:
@@ -133,7 +133,11 @@ def load_registry(lines: DataFrame, stored: DataFrame | None = None):
 # ------------------------------------------------------------- trajectories
 
 def classify_tracks(lines: DataFrame) -> DataFrame:
-    """Position lines with reason (null when valid so far), robot_id, tick, x and y."""
+    """Position lines with reason (null when valid), robot_id, tick, x and y.
+
+    Of valid lines for the same robot and tick, the one with the first path
+    counts; the others are duplicates.
+    """
     d = distinct_lines(lines)
     d = d.select("path", "line_no", "raw", F.size("fields").alias("n"),
                  parse_decimal(_field(0)).alias("x_coord"), parse_decimal(_field(1)).alias("y_coord"),
@@ -143,21 +147,18 @@ def classify_tracks(lines: DataFrame) -> DataFrame:
               .when(F.col("n") != 2, F.lit("field_count"))
               .when(x.isNull() | y.isNull() | F.col("robot_id").isNull(), F.lit("bad_value"))
               .when(F.isnan(x) | F.isnan(y), F.lit("non_finite")))
-    return _settle(d.select("path", "line_no", "raw", reason.alias("reason"), "robot_id",
-                            F.col("line_no").alias("tick"), "x_coord", "y_coord"))
+    d = d.select("path", "line_no", "raw", reason.alias("reason"), "robot_id",
+                 F.col("line_no").alias("tick"), "x_coord", "y_coord")
+    first = F.min(F.when(F.col("reason").isNull(), F.col("path"))).over(Window.partitionBy("robot_id", "tick"))
+    again = F.col("reason").isNull() & (F.col("path") != F.col("first"))
+    return _settle(d.withColumn("first", first)
+                   .withColumn("reason", F.when(again, F.lit("duplicate")).otherwise(F.col("reason"))).drop("first"))
 
 
 def valid_tracks(lines: DataFrame):
-    """(valid rows, rejects): duplicates are lines whose tick an earlier path of the same robot holds."""
+    """(valid rows, rejects) of position lines."""
     c = classify_tracks(lines)
-    bad = c.where(F.col("reason").isNotNull()).select(*REJECT_COLS)
-    ok = c.where(F.col("reason").isNull())
-    first = ok.groupBy("robot_id", "tick").agg(F.min("path").alias("_first"))
-    j = ok.join(first, ["robot_id", "tick"])
-    dup = j.where(F.col("path") != F.col("_first")).select(
-        "path", "line_no", "raw", F.lit("duplicate").alias("reason"))
-    kept = j.where(F.col("path") == F.col("_first")).drop("_first", "reason")
-    return kept, bad.unionByName(dup)
+    return c.where(F.col("reason").isNull()).drop("reason"), c.where(F.col("reason").isNotNull()).select(*REJECT_COLS)
 
 
 def load_tracks(lines: DataFrame, first_id: int = 1):
