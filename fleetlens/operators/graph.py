@@ -22,31 +22,6 @@ def both_ways(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     return edges.select(*key, F.inline(ends))
 
 
-def components_per_tick(edges: DataFrame) -> DataFrame:
-    """Connected components of each tick's close graph.
-
-    ``edges`` has tick, robot_a, robot_b.  Returns tick, robot_id, group_id
-    (the smallest robot_id in the component).  Minimum-label propagation:
-    every node repeatedly takes the smallest label among itself and its
-    neighbours.
-    """
-    e = cut(both_ways(edges, ["tick"]).distinct())
-    labels = cut(e.groupBy("tick", F.col("u").alias("robot_id"))
-                 .agg(F.least(F.min("v"), F.min("u")).alias("group_id")))
-    while True:
-        offer = (e.join(labels.select("tick", F.col("robot_id").alias("v"),
-                                      F.col("group_id").alias("lv")), ["tick", "v"])
-                 .groupBy("tick", F.col("u").alias("robot_id")).agg(F.min("lv").alias("offer")))
-        nxt = cut(labels.join(offer, ["tick", "robot_id"], "left")
-                  .select("tick", "robot_id",
-                          F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
-                          (F.coalesce(F.col("offer"), F.col("group_id")) < F.col("group_id"))
-                          .alias("changed")))
-        if nxt.where("changed").limit(1).count() == 0:
-            return nxt.drop("changed")
-        labels = nxt.drop("changed")
-
-
 def earliest_reach(edges: DataFrame, source: int, t0: int) -> DataFrame:
     """Earliest tick each robot can be reached from ``source`` starting at ``t0``.
 

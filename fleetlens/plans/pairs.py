@@ -224,7 +224,9 @@ def nearest_neighbour_per_tick(spark: SparkSession, path: str) -> DataFrame:
 def proximity_groups_per_tick(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
     """Connected groups of robots under closeness at each tick."""
     close = fleet_close(spark, path, eps).select("tick", "robot_a", "robot_b")
-    labels = graph.components_per_tick(close)
+    found = cut(connected_components(close.withColumnsRenamed({"robot_a": "a", "robot_b": "b"}), ["tick"]))
+    smallest = found.select("tick", F.col("component").alias("robot_id"), F.col("component").alias("group_id")).distinct()
+    labels = found.select("tick", F.col("node").alias("robot_id"), F.col("component").alias("group_id")).unionByName(smallest)
     sizes = labels.groupBy("tick", "group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, ["tick", "group_id"])
             .select("tick", "robot_id", "group_id", "group_size").orderBy("tick", "robot_id"))
