@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from fleetlens.session import scratch_path
 
@@ -45,21 +46,22 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % modulus
 
 
-def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int,
-                     max_classes: int = 256) -> DataFrame:
+def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, chosen by a hash of ``key``.
 
-    Classes with fewer rows are kept whole.  At most ``max_classes`` of the
-    largest classes are used, which bounds the sample and the counts read here.
+    Classes with fewer rows are kept whole, and there may be any number of
+    classes.  Rows without a class are left out.
     """
-    sizes = (rows.where(F.col(label).isNotNull()).groupBy(label).count()
-             .orderBy(F.desc("count"), label).limit(max_classes).collect())
-    if not sizes:
-        return rows.limit(0)
-    share = F.create_map(*[F.lit(x) for row in sizes
-                           for x in (row[0], min(1.0, per_class / row[1]))])
+    share = (rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("size"))
+             .select(F.col(label).alias("class of sample"), (F.lit(float(per_class)) / F.col("size")).alias("share of class")))
     draw = F.pmod(F.xxhash64(key, F.lit("class sample")), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(draw < share[F.col(label)])
+    return (rows.join(share, (F.col(label) == F.col("class of sample")) & (draw < F.col("share of class")))
+            .select(*rows.columns))
+
+
+def extended(schema: StructType, added: dict[str, DataType]) -> StructType:
+    """``schema`` with further columns; its own may have any names."""
+    return StructType([*schema.fields, *[StructField(name, kind) for name, kind in added.items()]])
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

@@ -45,11 +45,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Returns ``id``, ``n_words``, ``n_hit`` (words inside a benchmark window) and
     ``items``, the ids of the items found, as text and in order.  Null texts
-    have no words and items without words are never found.  Items with equal
+    have no words.  Items without words or without an id are never found.  Items with equal
     ids are one item.  Repeated rows are returned as often as given.
     """
     items = materialise(benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-                        .where(F.size("words") > 0), "benchmark-words")
+                        .where((F.size("words") > 0) & F.col("item_id").isNotNull()), "benchmark-words")
     lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n")).distinct().collect()]
     words = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                         words_of(F.col(text_column)).alias("words"))

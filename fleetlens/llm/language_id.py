@@ -29,8 +29,8 @@ SCRIPTS = {
     "Hangul": (0xAC00, 0xD7A3),
 }
 BUCKETS = 1 << 16
-#: Bytes of a text that are scored at once.
-BLOCK = 1 << 20
+#: Scores, of all languages together, that are computed at once: with more languages, in shorter blocks of text.
+BLOCK = 1 << 22
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -53,11 +53,11 @@ def _script_table() -> np.ndarray:
     return table
 
 
-def _trigrams(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _trigrams(text: bytes, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each block of words: trigram buckets, where each word's begin, and the words' first two bytes."""
     text, at = b" " + text, 0
     while at < len(text):
-        end = text.find(b" ", at + BLOCK)
+        end = text.find(b" ", at + size)
         end = end if end > 0 else len(text)
         block = np.frombuffer(text[at:end] + b"  ", np.uint8).astype(np.uint32)
         at = end
@@ -104,49 +104,68 @@ def train(texts: DataFrame, per_language: int = 3000, smoothing: float = 0.5) ->
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), writes)
 
 
-def word_scores(text: str | None, model: LanguageModel, scripts: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each word under each language, far lower where its script rules the language out."""
-    parts = [np.zeros((0, len(model.languages)))]
-    for codes, begins, firsts in _trigrams(_letters(text)):
+def word_scores(text: str | None, model: LanguageModel, scripts: np.ndarray) -> Iterator[np.ndarray]:
+    """Log-likelihood of each word under each language, far lower where its script rules the language out.
+
+    Words come in blocks, so that a long text needs no more memory than a short one.
+    """
+    for codes, begins, firsts in _trigrams(_letters(text), max(BLOCK // len(model.languages), 1)):
         if len(begins):
             scores = np.add.reduceat(model.trigrams[codes], begins, axis=0).astype(float)
-            parts.append(np.where(model.writes[scripts[firsts]], scores, scores.min(axis=1, keepdims=True) - 50))
-    return np.concatenate(parts)
+            yield np.where(model.writes[scripts[firsts]], scores, scores.min(axis=1, keepdims=True) - 50)
+
+
+def no_switch_pays(scores: np.ndarray, penalty: float) -> bool:
+    """Whether no path gains more over the best single language than its switches cost.
+
+    So it is if no stretch in another language gains more than one switch costs,
+    nor a first and a last stretch together, between which a path can do
+    without the best language.
+    """
+    gain = np.cumsum(scores - scores[:, [int(scores.sum(axis=0).argmax())]], axis=0)
+    before = np.vstack([np.zeros((1, gain.shape[1])), gain[:-1]])
+    low = np.minimum.accumulate(before, axis=0)
+    ends = gain.max() + (gain[-1] - low[-1]).max()
+    return bool(max((gain - low).max(), ends) <= penalty)
 
 
-def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
+def best_path(blocks: Iterator[np.ndarray], penalty: float) -> np.ndarray:
     """Language of each word on the path with the highest sum of scores less ``penalty`` a switch.
 
-    If no other language gains more than the penalty over the overall best in
-    any stretch, no switch can pay, and the whole path is that language.
+    Only one bit a word and language is kept of each block: whether the best
+    path to this language comes from the leading one.
     """
-    best = int(scores.sum(axis=0).argmax())
-    gain = np.cumsum(scores - scores[:, [best]], axis=0)
-    low = np.minimum.accumulate(np.vstack([np.zeros((1, gain.shape[1])), gain[:-1]]), axis=0)
-    if (gain - low).max() <= penalty:
-        return np.full(len(scores), best)
-    came = np.empty(scores.shape, np.int16)
-    total, stay = scores[0].copy(), np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        switch = total[top] - penalty > total
-        came[i] = np.where(switch, top, stay)
-        total = np.where(switch, total[top] - penalty, total) + scores[i]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = came[i, path[i]]
-    return path
+    scores = next(blocks, None)
+    if scores is None:
+        return np.zeros(0, np.int64)
+    following = next(blocks, None)
+    if following is None and no_switch_pays(scores, penalty):
+        return np.full(len(scores), int(scores.sum(axis=0).argmax()))
+    leaders, switches, total = [], [], np.zeros(scores.shape[1])
+    while scores is not None:
+        leader, switched = np.empty(len(scores), np.int32), np.empty(scores.shape, bool)
+        for i, gained in enumerate(scores):
+            leader[i] = top = int(total.argmax())
+            switched[i] = total[top] - penalty > total
+            total = np.where(switched[i], total[top] - penalty, total) + gained
+        leaders.append(leader)
+        switches.append(np.packbits(switched, axis=1))
+        scores, following = following, next(blocks, None)
+    path = [int(total.argmax())]
+    for leader, switched in zip(reversed(leaders), reversed(switches)):
+        for top, bits in zip(leader[::-1].tolist(), switched[::-1]):
+            here = path[-1]
+            path.append(top if bits[here >> 3] >> (7 - (here & 7)) & 1 else here)
+    return np.array(path[-2::-1])
 
 
 def label_text(text: str | None, model: LanguageModel, scripts: np.ndarray, penalty: float) -> tuple[str, float, str]:
     """Language, its share of the words, and the spans as ``language:first word:end``."""
     if not model.languages or not any(map(str.isalpha, text or "")):
         return "und", 0.0, ""
-    scores = word_scores(text, model, scripts)
-    if not len(scores):
+    path = best_path(word_scores(text, model, scripts), penalty)
+    if not len(path):
         return "und", 0.0, ""
-    path = best_path(scores, penalty)
     counts = np.bincount(path, minlength=len(model.languages))
     cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
     spans = ",".join(f"{model.languages[path[a]]}:{a}:{b}" for a, b in zip(cuts, cuts[1:]))
@@ -158,7 +177,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
 
     A text that is null or has no letter is ``und`` with score 0 and no span, as
     is every text if the model has learned no language.  Equal counts go to the
-    language that comes first by name.
+    language that comes first by name.  Texts are read whole, of any length, and
+    repeated rows are labelled as often as given.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     kind = docs.schema["id"].dataType.simpleString()

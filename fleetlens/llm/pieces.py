@@ -24,8 +24,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from fleetlens.llm.common import read_table
+from fleetlens.llm.common import extended, read_table
 
 MARKER = "▁"
 #: Score of a character without a piece, below the lowest score of any piece.
@@ -217,10 +218,6 @@ def decode_ids(ids: list[int], spelling: list[bytes]) -> str:
     return b"".join([spelling[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
-def _schema(rows: DataFrame, added: str) -> str:
-    return ", ".join([f"`{x.name}` {x.dataType.simpleString()}" for x in rows.schema] + [added])
-
-
 def encode(docs: DataFrame, model: Pieces, text_column: str = "text", ids_column: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of each text; null for a null text, one space's piece for an empty one.
 
@@ -240,7 +237,7 @@ def encode(docs: DataFrame, model: Pieces, text_column: str = "text", ids_column
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(ids))],
                                                  [*batch.schema.names, ids_column])
 
-    return rows.mapInArrow(run, _schema(rows, f"`{ids_column}` array<int>"))
+    return rows.mapInArrow(run, extended(rows.schema, {ids_column: ArrayType(IntegerType())}))
 
 
 def decode(encoded: DataFrame, model: Pieces, ids_column: str = "pieces", text_column: str = "decoded") -> DataFrame:
@@ -255,7 +252,7 @@ def decode(encoded: DataFrame, model: Pieces, ids_column: str = "pieces", text_c
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  [*batch.schema.names, text_column])
 
-    return rows.mapInArrow(run, _schema(rows, f"`{text_column}` string"))
+    return rows.mapInArrow(run, extended(rows.schema, {text_column: StringType()}))
 
 
 def default_pieces() -> Pieces:

@@ -21,8 +21,9 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from fleetlens.llm.common import read_table
+from fleetlens.llm.common import extended, read_table
 
 #: Kinds of credentials with a fixed shape, in the order in which ties are listed:
 #: the pattern, the group whose length counts, and its smallest length.
@@ -110,15 +111,16 @@ def scan_secrets(docs: DataFrame, vocabulary: str | None = None, text_column: st
     ``vocabulary`` is a file of token ranks, by default byte_bpe_50k.tiktoken in
     the folder that TOKENIZER_DIR names; the driver reads it and sends it along.
     With ``mask``, the text's spans are replaced as well.  A null text has no
-    spans and stays null.  Columns of these names in ``docs`` are replaced.
+    spans and stays null.  Texts are read whole, of any length, and repeated rows
+    are returned as often as given.  Columns of these names in ``docs`` are
+    replaced.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    added = {"n_assign": "long", "n_access": "long", "n_hex": "long", "base_spans": "string", "spans": "string"}
+    added = dict.fromkeys(["n_assign", "n_access", "n_hex"], LongType()) | dict.fromkeys(["base_spans", "spans"], StringType())
     rows = docs.drop(*added)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
-                       + [f"{name} {kind}" for name, kind in added.items()])
+    schema = extended(rows.schema, added)
     at = rows.columns.index(text_column)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

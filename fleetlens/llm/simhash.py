@@ -3,9 +3,10 @@
 A fingerprint of 64 bits is eight bytes.  Two fingerprints that differ in at
 most ``max_bits`` bits differ in at most that many bytes, so they share at
 least ``8 - max_bits`` bytes at the same positions.  The index therefore files
-each distinct fingerprint under every choice of that many positional bytes:
-only pairs that reach the guaranteed number of shared bytes ever meet.  Each
-meeting is then counted and verified on the bits.
+each distinct fingerprint under every choice of that many positional bytes.  A
+pair's meetings are counted, which tells how many bytes it shares: with six
+guaranteed bytes, one meeting means six and seven mean seven.  Pairs that reach
+the guaranteed number are then verified on the bits.
 
 Equal texts share a fingerprint and are indexed once.  A posting list holds at
 most 256 ** max_bits distinct fingerprints, however many texts are alike.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +61,22 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id",
     return rows.mapInArrow(scan, "id long, fp long")
 
 
-def linked_fingerprints(fps: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Pairs ``a < b`` of the distinct values of ``fp`` that differ in at most ``max_bits`` bits."""
-    shared = 8 - max_bits
-    masks = [sum(0xFF << 8 * i for i in places) for places in combinations(range(8), shared)]
+def shared_bytes(fps: DataFrame, least: int = 6) -> DataFrame:
+    """Pairs ``a < b`` of the distinct values of ``fp`` with at least ``least`` equal bytes in place, and how many (``n``)."""
+    masks = [sum(0xFF << 8 * i for i in places) for places in combinations(range(8), least)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    filed = fps.select("fp", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed]))
-                       .alias("places", "mask"))
+    filed = fps.select("fp", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("places", "mask"))
     filed = filed.select("fp", "places", F.col("fp").bitwiseAND(F.col("mask")).alias("bytes"))
-    a = filed.withColumnRenamed("fp", "a")
-    b = filed.withColumnRenamed("fp", "b")
-    differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (a.join(b, ["places", "bytes"]).where((F.col("a") < F.col("b")) & (differing <= max_bits))
-            .select("a", "b").distinct())
+    a, b = filed.withColumnRenamed("fp", "a"), filed.withColumnRenamed("fp", "b")
+    met = a.join(b, ["places", "bytes"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("meetings"))
+    shared = {comb(n, least): n for n in range(least, 8)}
+    return met.select("a", "b", F.create_map(*[F.lit(x) for entry in shared.items() for x in entry])[F.col("meetings")].alias("n"))
+
+
+def linked_fingerprints(fps: DataFrame, max_bits: int = 2) -> DataFrame:
+    """Pairs ``a < b`` of the distinct values of ``fp`` that differ in at most ``max_bits`` bits."""
+    candidates = shared_bytes(fps, 8 - max_bits).where(F.col("n") >= 8 - max_bits)
+    return candidates.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id",

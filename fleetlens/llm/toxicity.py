@@ -24,8 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from fleetlens.llm.common import id_remainder, materialise, read_table, sample_per_class
+from fleetlens.llm.common import extended, id_remainder, materialise, read_table, sample_per_class
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Discounts to choose from: a larger one trusts only expressions that many toxic texts share.
@@ -40,6 +41,10 @@ class ToxicityModel(NamedTuple):
     middle: float
 
 
+#: Every text is far below the middle of the curve.
+NOTHING_LEARNED = ToxicityModel({}, {}, 1.0, float("inf"))
+
+
 def equal_mass_discount(counts: np.ndarray, kinds: np.ndarray, mass: float) -> float:
     """The discount that sets free the share ``mass`` of all counts; ``kinds`` expressions have each count."""
     low, high = 0.0, float(counts.max(initial=1))
@@ -116,10 +121,13 @@ def train(labelled: DataFrame, per_class: int = 10_000, least: float = 0.3) -> T
     """A model from rows of ``id``, ``text`` and ``toxic`` (0 or 1).
 
     At most about ``per_class`` rows of each class are used, equal texts once;
-    a quarter of them fit the curve and the discount only.  If a class is missing, every text
-    gets the other's score.
+    a quarter of them fit the curve and the discount only, or all if a quarter
+    lacks a class.  If a class is missing altogether, nothing can be told apart,
+    and every text gets the score 0.
     """
     sample = materialise(labelled.select("id", "text", "toxic").dropDuplicates(["text", "toxic"]), "labelled-texts")
+    if sample.select("toxic").distinct().count() < 2:
+        return NOTHING_LEARNED
     counted = F.pmod(F.xxhash64("text"), F.lit(4)) != 0
 
     def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,6 +149,8 @@ def train(labelled: DataFrame, per_class: int = 10_000, least: float = 0.3) -> T
                                      F.sum((F.col("plain") > 0).cast("long")).alias("plain"))
     words, double = _collected(singles, ["w"], 2, 20), _collected(pairs, ["v", "w"], 3, 100)
     rest = materialise(sample.where(~counted).select("toxic", "text"), "held-back-texts")
+    if rest.select("toxic").distinct().count() < 2:
+        rest = sample.select("toxic", "text")
     best, least_loss = ToxicityModel({}, {}, 1.0, 0.0), np.inf
     for discount in DISCOUNTS:
         model = ToxicityModel(ratios(words, discount, least), ratios(double, discount, least), 1.0, 0.0)
@@ -163,13 +173,14 @@ def _with_evidence(rows: DataFrame, sent) -> DataFrame:
             found = pa.array([evidence(x, model) for x in batch.column(len(kept)).to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*kept.names, "evidence"])
 
-    return rows.mapInArrow(measure, ", ".join([f"`{x.name}` {x.dataType.simpleString()}" for x in kept] + ["evidence double"]))
+    return rows.mapInArrow(measure, extended(kept, {"evidence": DoubleType()}))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """``docs`` without the text but with ``score``, 0 to 1, higher for texts that are likelier toxic.
 
     Null texts and texts without letters get the score of a text without evidence.
+    Texts are read whole, of any length, and repeated rows are scored as often as given.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     others = [x for x in docs.columns if x not in (text_column, "score")]
