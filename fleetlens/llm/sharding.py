@@ -15,6 +15,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from fleetlens.llm.common import read_table
 from fleetlens.session import scratch_path
@@ -29,22 +30,38 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     return F.array_max(F.array(*draws))["shard"]
 
 
+def row_bytes(docs: DataFrame) -> Column:
+    """About how many bytes a row takes: text and binary columns by length, others by their JSON text or as 8."""
+    total = F.lit(8)
+    for field in docs.schema:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            column = F.to_json(F.struct(column))
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            column = F.lit("8 bytes ")
+        total = total + F.coalesce(F.octet_length(column), F.lit(0))
+    return total
+
+
 def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 0, bucket_bytes: int = 16 << 20,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id") -> DataFrame:
     """Write ``docs`` to ``path`` in shuffled order and return what was written.
 
     The result has the struct ``row`` with all columns of ``docs``, ``shard``,
     and ``slot``, the row's place in its shard from 0 without gaps.  Buckets
-    hold about ``bucket_bytes`` of text.  Rows that share an id share a shard,
-    but not a bucket.  An empty table gives no rows.
+    hold about ``bucket_bytes``, all columns counted, and a task has about one
+    bucket to shuffle.  Rows that share an id share a shard, but not a bucket.
+    Null and empty texts are rows like any other.  An empty table gives no rows.
     """
-    size = docs.agg(F.sum(F.octet_length(text_column) + F.lit(1))).first()[0] or 0
-    buckets = max(1, ceil(size / (shards * bucket_bytes)))
     place = F.monotonically_increasing_id()  # tells rows with equal ids apart
     scattered = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.lit(seed), place).alias("draw"),
                             shard_of(F.col(id_column), shards, seed).alias("shard"))
-    filled = (scattered.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
-              .repartition("shard", "bucket").groupBy("shard", "bucket")
+    sizes = (docs.select(shard_of(F.col(id_column), shards, seed).alias("shard"), row_bytes(docs).alias("size"))
+             .groupBy("shard").agg(F.sum("size")).collect())  # a row for each shard
+    buckets = {shard: ceil(size / bucket_bytes) for shard, size in sizes}
+    number = F.create_map(*[F.lit(x) for entry in (buckets or {0: 1}).items() for x in entry])[F.col("shard")]
+    filled = (scattered.withColumn("bucket", F.pmod("draw", number))
+              .repartition(max(1, sum(buckets.values())), "shard", "bucket").groupBy("shard", "bucket")
               .agg(F.sort_array(F.collect_list(F.struct("draw", "row"))).alias("rows")))
     (filled.select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("at", "entry"))
      .select("bucket", "at", "entry.row", "shard").write.partitionBy("shard").parquet(path))
@@ -53,7 +70,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 0, buc
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (written.groupBy("shard", "bucket").count()
               .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
-    starts = F.broadcast(starts) if shards * buckets <= SENT else starts
+    starts = F.broadcast(starts) if sum(buckets.values()) <= SENT else starts
     return written.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("at")).alias("slot"))
 
 
