@@ -53,9 +53,10 @@ def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> D
     classes.  Rows without a class are left out.
     """
     share = (rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("size"))
-             .select(F.col(label).alias("class of sample"), (F.lit(float(per_class)) / F.col("size")).alias("share of class")))
+             .select(F.col(label).alias("class_of_sample"), (F.lit(float(per_class)) / F.col("size")).alias("share_of_class")))
+    share = materialise(share, "class-sizes")  # Spark then knows its size, and shuffles no texts if it is small
     draw = F.pmod(F.xxhash64(key, F.lit("class sample")), F.lit(1 << 30)) / float(1 << 30)
-    return (rows.join(share, (F.col(label) == F.col("class of sample")) & (draw < F.col("share of class")))
+    return (rows.join(share, (F.col(label) == F.col("class_of_sample")) & (draw < F.col("share_of_class")))
             .select(*rows.columns))
 
 

@@ -131,7 +131,7 @@ def train(labelled: DataFrame, per_class: int = 10_000, least: float = 0.3) -> T
     counted = F.pmod(F.xxhash64("text"), F.lit(4)) != 0
 
     def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             found: set[tuple] = set()
             for text, toxic in zip(*[x.to_pylist() for x in batch.columns]):
                 words = _WORD.findall((text or "").lower())
