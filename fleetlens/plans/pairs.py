@@ -25,8 +25,10 @@ from fleetlens.session import cut
 
 # Ticks in a presence word; fewer than 63, so that no word is negative.
 WORD = 60
-# Search radii (cm) for nearest neighbours, tried in turn.
-NEIGHBOUR_RADII = (64.0, 2048.0, 65536.0)
+# Search radii (cm) for nearest neighbours, tried in turn while samples are open, up to 20,000 km.
+NEIGHBOUR_RADII = tuple(64.0 * 32 ** i for i in range(6))
+# Coordinates beyond this many cells of this size (cm) are too large for the finest search grid.
+COARSEST_PLACED = 65536.0
 
 
 def fleet_close(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
@@ -188,8 +190,8 @@ def nearest_neighbours(samples: DataFrame, radii=NEIGHBOUR_RADII) -> DataFrame:
     queries = s.join(busy, "tick", "left_semi")
     best = F.min(F.struct("distance", "other_id")).alias("b")
     settled = []
-    pending = cut(queries.where(prox.grid_safe(radii[-1])))
-    others = s.where(prox.grid_safe(radii[-1]))
+    pending = cut(queries.where(prox.grid_safe(COARSEST_PLACED)))
+    others = s.where(prox.grid_safe(COARSEST_PLACED))
     for r in radii:
         if pending.isEmpty():
             break
@@ -200,7 +202,7 @@ def nearest_neighbours(samples: DataFrame, radii=NEIGHBOUR_RADII) -> DataFrame:
             F.col("b.distance").alias("distance"))
         settled.append(done)
         pending = cut(pending.join(done, ["robot_id", "tick"], "left_anti"))
-    rest = pending.unionByName(queries.where(~prox.grid_safe(radii[-1])))
+    rest = pending.unionByName(queries.where(~prox.grid_safe(COARSEST_PLACED)))
     o = s.select("tick", F.col("robot_id").alias("other_id"), F.col("x_coord").alias("bx"),
                  F.col("y_coord").alias("by"))
     last = (rest.join(o, "tick").where(F.col("robot_id") != F.col("other_id"))

@@ -451,6 +451,68 @@ def stream_interval_totals(spark: SparkSession, path: str, store: str | None = N
     return st.read_any(spark, store, "totals", TOTALS_SCHEMA).orderBy("interval_id", "robot_id")
 
 
+# ------------------------------------------------------ silent robots
+
+SILENCE_SCHEMA = StructType([
+    StructField("robot_id", LongType(), False), StructField("silent_since", LongType(), False),
+    StructField("resumed_tick", LongType())])
+STRETCH_SCHEMA = StructType([StructField(c, LongType(), False) for c in ("robot_id", "first", "last")])
+
+
+def joined_stretches(stretches: DataFrame, max_silence: int) -> DataFrame:
+    """``stretches`` (robot_id, first, last) with those at most ``max_silence`` ticks apart made one."""
+    order = Window.partitionBy("robot_id").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") - reached > F.lit(int(max_silence)), F.lit(True))
+    numbered = stretches.withColumn("begins", begins.cast("long")).withColumn(
+        "number", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("robot_id", "number").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
+
+
+def silences(stretches: DataFrame, max_silence: int) -> DataFrame:
+    """The gaps between a robot's stretches; the last one is open if others reported much later."""
+    order = Window.partitionBy("robot_id").orderBy("first")
+    latest = stretches.agg(F.max("last").alias("latest"))
+    return (stretches.withColumn("resumed_tick", F.lead("first").over(order)).join(F.broadcast(latest))
+            .where(F.col("resumed_tick").isNotNull() | (F.col("latest") - F.col("last") > F.lit(int(max_silence))))
+            .select("robot_id", F.col("last").alias("silent_since"), "resumed_tick"))
+
+
+def stream_silence_alerts(spark: SparkSession, path: str, max_silence: int = 300, store: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Alert when a robot has sent no report for more than ``max_silence`` ticks, until it reports again.
+
+    All that is kept of the reports are the stretches without such a silence.
+    A late report joins, extends or adds a stretch, so it ends, shortens, splits
+    or removes a silence alerted before, and reports that arrive twice change
+    nothing.  After every micro-batch the store's ``silences`` holds the alerts
+    as they then stand; ``resumed_tick`` is null while a robot is silent.
+    Reports need no valid position.
+    """
+    store, checkpoint = _paths(spark, store, checkpoint, "silences")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if _applied(spark, store, "silences", batch_id):
+            return
+        # Reports of one such bucket are never a silence apart, so at most two ticks of each are sorted.
+        bucket = F.floor(F.col("tick") / F.lit(max(int(max_silence), 1)))
+        arrived = batch.groupBy("robot_id", bucket.alias("b")).agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
+        known = st.read_any(spark, store, "stretches", STRETCH_SCHEMA)
+        joined = cut(joined_stretches(known.unionByName(arrived.drop("b")), max_silence))
+        st.replace_with_marker(spark, store, "stretches", joined, str(batch_id))
+        st.replace_with_marker(spark, store, "silences", silences(joined, max_silence), str(batch_id))
+
+    run(source(spark, path, "trajectories"), apply, checkpoint)
+    return st.read_any(spark, store, "silences", SILENCE_SCHEMA).orderBy("robot_id", "silent_since")
+
+
+STREAM_SILENCE_ALERTS_SQL = """
+WITH reports AS (SELECT DISTINCT robot_id, tick FROM trajectories),
+next AS (SELECT *, lead(tick) OVER (PARTITION BY robot_id ORDER BY tick) AS resumed_tick FROM reports)
+SELECT robot_id, tick AS silent_since, resumed_tick FROM next
+WHERE coalesce(resumed_tick, (SELECT max(tick) FROM reports)) - tick > 300"""
+
+
 # ------------------------------------------------------ landed lines
 
 def _new_lines(spark, store, table, batch, bid):

@@ -13,6 +13,7 @@ from fleetlens.sources import landed
 from fleetlens.sources import store as st
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs
+from tests.oracle import same_rows
 
 
 def _staged_folder(spark, path, table, pieces):
@@ -74,6 +75,20 @@ def test_stream_equals_batch_after_restart(spark, odd, job, batch_query):
     _same_rows(got.collect(), want.collect())
 
 
+def test_silences_equal_sql_after_restart(spark, odd):
+    """Late, repeated and re-sent rows arrive in other batches than their neighbours."""
+    folder, out, chunks, schema = _staged_folder(spark, odd, "trajectories", 4)
+    store = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    for i, c in enumerate(chunks[:2]):
+        _land(spark, out, c, schema, i)
+    early = {tuple(r) for r in jobs.stream_silence_alerts(spark, folder, store=store).collect()}
+    for i, c in enumerate(chunks[2:], start=2):
+        _land(spark, out, c, schema, i)
+    got = jobs.stream_silence_alerts(spark, folder, store=store)
+    assert same_rows(got, odd, jobs.STREAM_SILENCE_ALERTS_SQL) > 10
+    assert early - {tuple(r) for r in got.collect()}  # late rows withdrew or changed some alerts
+
+
 def test_stream_ingest_equals_batch_load(spark, odd):
     folder, out, chunks, schema = _staged_folder(spark, odd, "trajectory_csv_lines", 3)
     store = tempfile.mkdtemp(prefix="fleetlens-stream-")
