@@ -31,17 +31,17 @@ def earliest_reach(edges: DataFrame, source: int, t0: int) -> DataFrame:
     """
     spark = edges.sparkSession
     e = cut(both_ways(edges.where(F.col("tick") >= F.lit(int(t0))), ["tick"]))
-    reached = spark.createDataFrame([(int(source), int(t0))], "robot_id BIGINT, reached_tick BIGINT")
+    reached = spark.createDataFrame([(int(source), int(t0), True)], "robot_id BIGINT, reached_tick BIGINT, changed BOOLEAN")
     while True:
-        offer = (e.join(reached.select(F.col("robot_id").alias("u"),
+        # The other robots have made their offers in earlier rounds.
+        offer = (e.join(reached.where("changed").select(F.col("robot_id").alias("u"),
                                        F.col("reached_tick").alias("ru")), "u")
                  .where(F.col("tick") >= F.col("ru"))
                  .groupBy(F.col("v").alias("robot_id")).agg(F.min("tick").alias("offer")))
         nxt = cut(reached.join(offer, "robot_id", "full")
                   .select("robot_id",
                           F.least("reached_tick", "offer").alias("reached_tick"),
-                          (F.col("reached_tick").isNull()
-                           | (F.col("offer") < F.col("reached_tick"))).alias("changed")))
+                          F.coalesce(F.col("offer") < F.col("reached_tick"), F.col("reached_tick").isNull()).alias("changed")))
         if nxt.where("changed").limit(1).count() == 0:
             return nxt.drop("changed")
-        reached = nxt.drop("changed")
+        reached = nxt

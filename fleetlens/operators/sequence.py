@@ -60,31 +60,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
     return d.select(*out)
 
 
-def with_next(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
-              width: int = SCAN_BUCKET, prefix: str = "next_") -> DataFrame:
-    """Add ``next_<order>`` and ``next_<c>``: the row just after, per ``keys``."""
-    keys = list(keys)
-    d = _with_bucket(df, order, width)
-    part = keys + ["bucket"]
-    w = Window.partitionBy(*part).orderBy(order)
-    d = d.withColumn("_lo", F.lead(order).over(w))
-    for c in cols:
-        d = d.withColumn(f"_l_{c}", F.lead(c).over(w))
-    first = d.groupBy(*part).agg(
-        F.min(order).alias("_bo"),
-        *[F.min_by(c, order).alias(f"_b_{c}") for c in cols])
-    wb = Window.partitionBy(*keys).orderBy("bucket")
-    carry = first.select(*part, F.lead("_bo").over(wb).alias("_co"),
-                         *[F.lead(f"_b_{c}").over(wb).alias(f"_c_{c}") for c in cols])
-    d = d.join(carry, part, "left")
-    last = F.col("_lo").isNull()
-    out = [F.col(c) for c in df.columns if c != "bucket"] + [F.col("bucket")]
-    out.append(F.when(last, F.col("_co")).otherwise(F.col("_lo")).alias(prefix + order))
-    for c in cols:
-        out.append(F.when(last, F.col(f"_c_{c}")).otherwise(F.col(f"_l_{c}")).alias(prefix + c))
-    return d.select(*out)
-
-
 def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column | str,
                 out: str, width: int = SCAN_BUCKET) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows at or before this one, per ``keys``.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.ticks import DAY, SCAN_BUCKET, window_start
 from fleetlens.operators import proximity as prox
-from fleetlens.operators.samples import sample_keys, unique_samples
+from fleetlens.operators.samples import unique_samples, valid_rows
 from fleetlens.operators.segments import segments_of
 from fleetlens.plans.common import SAMPLES_SQL, SEGMENTS_SQL, load
 from fleetlens.plans.fleet import cells
@@ -31,7 +31,8 @@ def approx_distinct(c) -> F.Column:
 def approx_active_robots_per_day(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct robots logging per day-long window."""
     (traj,) = load(spark, path, "trajectories")
-    k = sample_keys(traj).withColumn("window_start", window_start(F.col("tick"), DAY))
+    # A sketch takes each robot once however often it occurs, so copies need no removal.
+    k = valid_rows(traj).withColumn("window_start", window_start(F.col("tick"), DAY))
     return (k.groupBy("window_start").agg(approx_distinct(F.col("robot_id")).alias("robots"))
             .orderBy("window_start"))
 

@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators.sequence import consecutive_runs, running_max, with_next, with_previous
+from fleetlens.operators.sequence import consecutive_runs, running_max, with_previous
 
 
 def _rows(seed: int):
@@ -25,13 +25,11 @@ def _rows(seed: int):
 
 
 @pytest.mark.parametrize("width", [1, 3, 7, 1000])
-def test_previous_and_next_match_python(spark, width):
+def test_previous_matches_python(spark, width):
     rows = _rows(width)
     df = spark.createDataFrame(rows, "robot_id BIGINT, tick BIGINT, v DOUBLE, w BIGINT")
     prev = {(r.robot_id, r.tick): (r.prev_tick, r.prev_v, r.prev_w)
             for r in with_previous(df, ["robot_id"], "tick", ["v", "w"], width).collect()}
-    nxt = {(r.robot_id, r.tick): (r.next_tick, r.next_v)
-           for r in with_next(df, ["robot_id"], "tick", ["v"], width).collect()}
     by_robot = {}
     for r in rows:
         by_robot.setdefault(r[0], []).append(r)
@@ -39,9 +37,7 @@ def test_previous_and_next_match_python(spark, width):
         rs.sort(key=lambda r: r[1])
         for i, r in enumerate(rs):
             p = rs[i - 1] if i else None
-            n = rs[i + 1] if i + 1 < len(rs) else None
             assert prev[(robot, r[1])] == ((p[1], p[2], p[3]) if p else (None, None, None))
-            assert nxt[(robot, r[1])] == ((n[1], n[2]) if n else (None, None))
 
 
 @pytest.mark.parametrize("width", [1, 4, 50])
