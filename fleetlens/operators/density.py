@@ -27,10 +27,12 @@ def _outlines(spots: DataFrame, keys: list[str]) -> DataFrame:
 
     ``from_x`` and ``from_y`` is the cell in which a spot lies.
     """
-    corners = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in seen]).alias("seen")) for (a, b), seen in VIEWS.items()]))
+    cells = lambda seen: F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in seen])
+    corners = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), cells(seen).alias("seen"))
+                                  for (a, b), seen in VIEWS.items()]))
     rows = (spots.select(*CELL, *keys, "x", "y").distinct().select("*", corners.alias("c"))
-            .select(*CELL, *keys, "x", "y", "c.*").withColumn("across", F.col("a") * F.col("x")).withColumn("up", F.col("b") * F.col("y")))
+            .select(*CELL, *keys, "x", "y", "c.*", (F.col("c.a") * F.col("x")).alias("across"),
+                    (F.col("c.b") * F.col("y")).alias("up")))
     before = Window.partitionBy(*CELL, *keys, "a", "b").orderBy("across", "up").rowsBetween(Window.unboundedPreceding, -1)
     outer = rows.withColumn("lowest", F.min("up").over(before)).where(F.col("lowest").isNull() | (F.col("up") < F.col("lowest")))
     return outer.select(*keys, F.col("cell_x").alias("from_x"), F.col("cell_y").alias("from_y"), F.col("x").alias("out_x"),

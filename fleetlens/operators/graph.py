@@ -34,8 +34,8 @@ def earliest_reach(edges: DataFrame, source: int, t0: int) -> DataFrame:
     reached = spark.createDataFrame([(int(source), int(t0), True)], "robot_id BIGINT, reached_tick BIGINT, changed BOOLEAN")
     while True:
         # The other robots have made their offers in earlier rounds.
-        offer = (e.join(reached.where("changed").select(F.col("robot_id").alias("u"),
-                                       F.col("reached_tick").alias("ru")), "u")
+        asking = reached.where("changed").select(F.col("robot_id").alias("u"), F.col("reached_tick").alias("ru"))
+        offer = (e.join(asking, "u")
                  .where(F.col("tick") >= F.col("ru"))
                  .groupBy(F.col("v").alias("robot_id")).agg(F.min("tick").alias("offer")))
         nxt = cut(reached.join(offer, "robot_id", "full")

@@ -28,7 +28,8 @@ def dwell_places(spark: SparkSession, path: str, eps: float = 10.0, min_robots:
     order = Window.partitionBy("robot_id", "minute").orderBy("tick")
     step = euclidean(F.col("x") - F.lag("x").over(order), F.col("y") - F.lag("y").over(order))
     minutes = samples.withColumn("step", step).groupBy("robot_id", "minute").agg(
-        F.sum("step").alias("length"), (F.max("tick") - F.min("tick")).alias("elapsed"), F.avg("x").alias("x"), F.avg("y").alias("y"))
+        F.sum("step").alias("length"), (F.max("tick") - F.min("tick")).alias("elapsed"),
+        F.avg("x").alias("x"), F.avg("y").alias("y"))
     spots = minutes.where((F.col("elapsed") > 0) & (F.col("length") / F.nullif("elapsed", F.lit(0)) < max_speed)).select(
         F.col("robot_id").alias("member"), F.col("minute").alias("id"), "x", "y")
     return dense_places(spots, eps, min_robots).select(
