@@ -67,7 +67,8 @@ def shared_bytes(fps: DataFrame, least: int = 6) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     filed = fps.select("fp", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("places", "mask"))
     filed = filed.select("fp", "places", F.col("fp").bitwiseAND(F.col("mask")).alias("bytes"))
-    a, b = filed.withColumnRenamed("fp", "a"), filed.withColumnRenamed("fp", "b")
+    # Spark's size estimate leaves out the copies of each fingerprint, so it would broadcast an index too large for that.
+    a, b = filed.withColumnRenamed("fp", "a"), filed.withColumnRenamed("fp", "b").hint("merge")
     met = a.join(b, ["places", "bytes"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("meetings"))
     shared = {comb(n, least): n for n in range(least, 8)}
     return met.select("a", "b", F.create_map(*[F.lit(x) for entry in shared.items() for x in entry])[F.col("meetings")].alias("n"))

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from fleetlens.llm import simhash
 from fleetlens.plans import extents, fleet, pairs, proximity, speed, tracks
 
 
@@ -55,3 +56,8 @@ def test_interval_join_is_an_equi_join(spark, small):
 def test_close_pairs_are_joined_once(spark, small):
     joins = lambda query: len(re.findall(r"^\(\d+\) \w+Join", _plan(query(spark, small)), re.M))
     assert joins(pairs.first_contact) == joins(pairs.top_close_pairs) > 0
+
+
+def test_fingerprint_index_is_not_broadcast(spark):
+    fps = spark.range(100).selectExpr("xxhash64(id) AS fp")
+    assert "BroadcastHashJoin" not in _plan(simhash.shared_bytes(fps))
