@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from fleetlens.llm import simhash
-from fleetlens.plans import extents, fleet, pairs, proximity, speed, tracks
+from fleetlens.plans import arena, extents, fleet, pairs, proximity, speed, tracks
 
 
 def _plan(df) -> str:
@@ -61,3 +61,9 @@ def test_close_pairs_are_joined_once(spark, small):
 def test_fingerprint_index_is_not_broadcast(spark):
     fps = spark.range(100).selectExpr("xxhash64(id) AS fp")
     assert "BroadcastHashJoin" not in _plan(simhash.shared_bytes(fps))
+
+
+def test_close_pairs_are_not_broadcast(spark, small):
+    plan = _plan(arena.collision_warnings(spark, small))
+    keys = re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[([^\n]*)", plan)
+    assert not [x for x in keys if "cell" in x or "cx" in x]
