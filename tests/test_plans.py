@@ -67,3 +67,11 @@ def test_close_pairs_are_not_broadcast(spark, small):
     plan = _plan(arena.collision_warnings(spark, small))
     keys = re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[([^\n]*)", plan)
     assert not [x for x in keys if "cell" in x or "cx" in x]
+
+
+@pytest.mark.parametrize("query", [
+    pairs.all_pairs_close_duration,
+])
+def test_pair_join_sends_one_column_for_the_cell(spark, small, query):
+    sent = re.findall(r"Exchange\nInput \[\d+\]: \[([^\n]*\bax#[^\n]*)\]", _plan(query(spark, small)))
+    assert sent and all(len(x.split(",")) == 5 for x in sent)
