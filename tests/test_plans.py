@@ -70,7 +70,7 @@ def test_close_pairs_are_not_broadcast(spark, small):
 
 
 @pytest.mark.parametrize("query", [
-    pairs.all_pairs_close_duration, pairs.first_contact, pairs.all_pairs_episodes,
+    pairs.all_pairs_close_duration, pairs.first_contact, pairs.all_pairs_episodes, pairs.escort_pairs,
 ])
 def test_pair_join_sends_one_column_for_the_cell(spark, small, query):
     sent = re.findall(r"Exchange\nInput \[\d+\]: \[([^\n]*\bax#[^\n]*)\]", _plan(query(spark, small)))
