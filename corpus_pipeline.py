@@ -43,8 +43,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
     """The documents that score below 0.5 under a model of the folder's labels; all without usable labels."""
     model = toxicity.train_on_documents(spark, docs, read_table(spark, tables_path, "labels"))
-    rows = docs.select(_struct(docs.columns), "text")
-    return toxicity.score_toxicity(rows, model).where("score < 0.5").select("doc.*")
+    scored = toxicity.score_toxicity(_beside_text(docs), model, keep_text=True)
+    own = [F.col("text") if x == "text" else F.col("doc")[x].alias(x) for x in docs.columns]
+    return scored.where("score < 0.5").select(*own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:

@@ -163,29 +163,31 @@ def train(labelled: DataFrame, per_class: int = 10_000, least: float = 0.3) -> T
     return best
 
 
-def _with_evidence(rows: DataFrame, sent) -> DataFrame:
-    """``rows``, whose last column is the text, with ``evidence`` in its place."""
-    kept = rows.schema[:-1]
+def _with_evidence(rows: DataFrame, sent, keep_text: bool = False) -> DataFrame:
+    """``rows``, whose last column is the text, with ``evidence`` in its place, or after it with ``keep_text``."""
+    kept = rows.schema if keep_text else rows.schema[:-1]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ToxicityModel(*sent.value)
-        for batch in batches:
-            found = pa.array([evidence(x, model) for x in batch.column(len(kept)).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*kept.names, "evidence"])
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+            found = pa.array([evidence(x, model) for x in batch.columns[-1].to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], found], [*kept.names, "evidence"])
 
     return rows.mapInArrow(measure, extended(kept, {"evidence": DoubleType()}))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """``docs`` without the text but with ``score``, 0 to 1, higher for texts that are likelier toxic.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
+                   keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``score``, 0 to 1, higher for texts that are likelier toxic, and without the text unless ``keep_text``.
 
     Null texts and texts without letters get the score of a text without evidence.
     Texts are read whole, of any length, and repeated rows are scored as often as given.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     others = [x for x in docs.columns if x not in (text_column, "score")]
-    found = _with_evidence(docs.select(*others, text_column), sent)
-    return found.select(*others, (1 / (1 + F.exp(-model.slope * (F.col("evidence") - model.middle)))).alias("score"))
+    found = _with_evidence(docs.select(*others, text_column), sent, keep_text)
+    kept = [*others, text_column] if keep_text else others
+    return found.select(*kept, (1 / (1 + F.exp(-model.slope * (F.col("evidence") - model.middle)))).alias("score"))
 
 
 def train_on_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
