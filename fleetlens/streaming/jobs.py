@@ -65,14 +65,19 @@ TOTALS_SCHEMA = StructType([
 
 # ------------------------------------------------------------ plumbing
 
-def source(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+#: Size of the files that one micro-batch reads.  Each micro-batch reads the log and writes results anew,
+#: so a backlog of many small files is worked off together.
+BATCH_BYTES = 1 << 30
+
+
+def source(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table folder's table as a file stream, in arrival (file) order."""
     schema = schemas.STORED.get(table) or schemas.CSV_LINES
     # A table may be one Parquet file or a folder of part files.  The file
     # source wants a folder as its base, so the table is named by a glob
     # (matching just itself) under the table folder as base path.
     pattern = f"{path.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .option("basePath", path).parquet(pattern))
 
 

@@ -16,6 +16,11 @@ from fleetlens.streaming import jobs
 from tests.oracle import same_rows
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+
+
 def _staged_folder(spark, path, table, pieces):
     """A table folder whose ``table`` is split into arrival-ordered files.
 
@@ -212,3 +217,16 @@ def test_update_episodes_merges_and_splits(spark):
     got = jobs.update_episodes(episodes(close_df(before)), close_df(after), touched)
     want = episodes(close_df(after))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("job,table", [
+    (jobs.stream_episodes, "episodes"),
+])
+def test_small_files_share_a_batch(spark, odd, monkeypatch, job, table):
+    monkeypatch.undo()
+    folder, out, chunks, schema = _staged_folder(spark, odd, "trajectories", 3)
+    store = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    for i, c in enumerate(chunks):
+        _land(spark, out, c, schema, i)
+    job(spark, folder, store=store)
+    assert st.applied_marker(spark, store, table) == "0"
