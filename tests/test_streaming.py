@@ -221,6 +221,7 @@ def test_update_episodes_merges_and_splits(spark):
 
 @pytest.mark.parametrize("job,table", [
     (jobs.stream_episodes, "episodes"),
+    (jobs.stream_interval_totals, "totals"),
     (jobs.stream_extents, "extents"),
     (jobs.stream_activity_windows, "windows"),
 ])
