@@ -221,6 +221,7 @@ def test_update_episodes_merges_and_splits(spark):
 
 @pytest.mark.parametrize("job,table", [
     (jobs.stream_episodes, "episodes"),
+    (jobs.stream_silence_alerts, "silences"),
     (jobs.stream_close_alerts, "close"),
     (jobs.stream_interval_totals, "totals"),
     (jobs.stream_extents, "extents"),
