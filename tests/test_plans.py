@@ -75,3 +75,10 @@ def test_close_pairs_are_not_broadcast(spark, small):
 def test_pair_join_sends_one_column_for_the_cell(spark, small, query):
     sent = re.findall(r"Exchange\nInput \[\d+\]: \[([^\n]*\bax#[^\n]*)\]", _plan(query(spark, small)))
     assert sent and all(len(x.split(",")) == 5 for x in sent)
+
+
+@pytest.mark.parametrize("query, key", [
+    (tracks.continuous_runs, "bucket"),
+])
+def test_ticks_are_not_merged_into_few_tasks(spark, small, query, key):
+    assert re.search(rf"hashpartitioning\(robot_id#\d+L, {key}#\d+L, \d+\), REPARTITION_BY_NUM", _plan(query(spark, small)))
