@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geometry import euclidean, is_valid_position
 from fleetlens.functions.text import fold
 from fleetlens.operators.numbering import dense_number
+from fleetlens.operators.partitions import spread
 from fleetlens.operators.samples import unique_samples as unique_samples_op
 from fleetlens.plans.common import DEFAULT_PAIR, SAMPLES_SQL, load
 
@@ -38,9 +39,9 @@ def surrogate_ids(spark: SparkSession, path: str) -> DataFrame:
 
 def quality_counts(traj: DataFrame, robots: DataFrame) -> DataFrame:
     """Per robot_id: rows, copies, invalid rows, re-sent ticks, samples, registered."""
-    per_id = traj.groupBy("robot_id", "tick", "trajectory_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max((~is_valid_position()).cast("int")).alias("bad"))
+    rows = traj.select("robot_id", "tick", "trajectory_id", (~is_valid_position()).cast("int").alias("bad"))
+    per_id = spread(rows, "robot_id", "tick").groupBy("robot_id", "tick", "trajectory_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"))
     per_tick = per_id.groupBy("robot_id", "tick").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("ids"),
         F.sum("bad").alias("invalid"), F.min("bad").alias("all_bad"))

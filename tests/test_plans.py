@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from fleetlens.llm import simhash
-from fleetlens.plans import arena, extents, fleet, pairs, proximity, speed, tracks
+from fleetlens.plans import arena, audit, extents, fleet, pairs, proximity, speed, tracks
 
 
 def _plan(df) -> str:
@@ -80,6 +80,7 @@ def test_pair_join_sends_one_column_for_the_cell(spark, small, query):
 @pytest.mark.parametrize("query, key", [
     (tracks.continuous_runs, "bucket"),
     (tracks.tick_gaps, "bucket"),
+    (audit.sample_quality_audit, "tick"),
 ])
 def test_ticks_are_not_merged_into_few_tasks(spark, small, query, key):
     assert re.search(rf"hashpartitioning\(robot_id#\d+L, {key}#\d+L, \d+\), REPARTITION_BY_NUM", _plan(query(spark, small)))
