@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.partitions import spread_in_order
 from fleetlens.session import cut
 
 
 def dense_number(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFrame:
     """Add ``out`` = 1..n following ``order`` (which should be a total order)."""
-    sorted_df = cut(df.orderBy(*order))
+    sorted_df = cut(spread_in_order(df, *order))
     tagged = sorted_df.select(
         "*", F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"))

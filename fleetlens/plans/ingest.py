@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.functions.geometry import is_valid_position
 from fleetlens.operators.numbering import dense_number
+from fleetlens.operators.partitions import spread
 from fleetlens.session import cut, scratch_path
 from fleetlens.sources import landed, store as st
 from fleetlens.sources.csv_files import read_lines
@@ -196,7 +197,7 @@ def append_trajectory_batch(spark: SparkSession, path: str, store: str) -> DataF
         version = (st.current(spark, store, "trajectories") or {"version": 0})["version"]
         stored = st.read(spark, store, "trajectories")
         kept, rejects = landed.valid_tracks(lines)
-        keys = stored.select("robot_id", "tick").distinct()
+        keys = spread(stored.select("robot_id", "tick"), "robot_id", "tick").distinct()
         again = kept.join(keys, ["robot_id", "tick"], "left_semi").select(
             "path", "line_no", "raw", F.lit("duplicate").alias("reason"))
         new = kept.join(keys, ["robot_id", "tick"], "left_anti").select(

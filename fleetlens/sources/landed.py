@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.parsing import (clean_line, csv_fields, parse_decimal, parse_integer,
                                          unquote)
 from fleetlens.operators.numbering import dense_number
+from fleetlens.operators.partitions import spread
 from fleetlens.session import cut
 
 REJECT_COLS = ["path", "line_no", "raw", "reason"]
@@ -138,7 +139,7 @@ def classify_tracks(lines: DataFrame) -> DataFrame:
     Of valid lines for the same robot and tick, the one with the first path
     counts; the others are duplicates.
     """
-    d = distinct_lines(lines)
+    d = distinct_lines(spread(lines, "path", "line_no"))
     d = d.select("path", "line_no", "raw", F.size("fields").alias("n"),
                  parse_decimal(_field(0)).alias("x_coord"), parse_decimal(_field(1)).alias("y_coord"),
                  track_robot_id(F.col("path")).alias("robot_id"))
@@ -151,7 +152,7 @@ def classify_tracks(lines: DataFrame) -> DataFrame:
                  F.col("line_no").alias("tick"), "x_coord", "y_coord")
     first = F.min(F.when(F.col("reason").isNull(), F.col("path"))).over(Window.partitionBy("robot_id", "tick"))
     again = F.col("reason").isNull() & (F.col("path") != F.col("first"))
-    return _settle(d.withColumn("first", first)
+    return _settle(spread(d, "robot_id", "tick").withColumn("first", first)
                    .withColumn("reason", F.when(again, F.lit("duplicate")).otherwise(F.col("reason"))).drop("first"))
 
 

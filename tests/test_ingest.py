@@ -141,3 +141,8 @@ def test_rebuild_store_counts_add_up(spark, small):
         n = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT path, line_no FROM read_parquet('{f}'))").fetchone()[0]
         r = out[table]
         assert r.rows_written + r.lines_rejected + r.header_lines == n
+
+
+def test_position_lines_are_not_merged_into_few_tasks(spark, small):
+    lines = read_table(spark, small, "trajectory_csv_lines")
+    assert landed.classify_tracks(lines).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
