@@ -81,6 +81,7 @@ def test_pair_join_sends_one_column_for_the_cell(spark, small, query):
     (tracks.continuous_runs, "bucket"),
     (tracks.tick_gaps, "bucket"),
     (audit.sample_quality_audit, "tick"),
+    (speed.interval_speed, "bucket"),
 ])
 def test_ticks_are_not_merged_into_few_tasks(spark, small, query, key):
     assert re.search(rf"hashpartitioning\(robot_id#\d+L, {key}#\d+L, \d+\), REPARTITION_BY_NUM", _plan(query(spark, small)))
