@@ -70,6 +70,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of up to ``rows`` rows, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def batches_of(columns: dict[str, pa.DataType], entries: Iterator[tuple], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
     """Record batches of up to ``rows`` of the given entries, so that output never piles up."""
     schema = pa.schema(list(columns.items()))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import materialise, read_table, text_bytes
+from fleetlens.llm.common import materialise, read_table, slices, text_bytes
 from fleetlens.operators.components import connected_components
 
 
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id",
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 500):
             fps = np.array([fingerprint(x, shingle) for x in text_bytes(batch.column(1))], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["id", "fp"])
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from fleetlens.llm.common import extended, id_remainder, materialise, read_table, sample_per_class
+from fleetlens.llm.common import extended, id_remainder, materialise, read_table, sample_per_class, slices
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Discounts to choose from: a larger one trusts only expressions that many toxic texts share.
@@ -131,7 +131,7 @@ def train(labelled: DataFrame, per_class: int = 10_000, least: float = 0.3) -> T
     counted = F.pmod(F.xxhash64("text"), F.lit(4)) != 0
 
     def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+        for batch in slices(batches, 100):  # a text's expressions take far more memory than the text
             found: set[tuple] = set()
             for text, toxic in zip(*[x.to_pylist() for x in batch.columns]):
                 words = _WORD.findall((text or "").lower())
@@ -169,7 +169,7 @@ def _with_evidence(rows: DataFrame, sent, keep_text: bool = False) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ToxicityModel(*sent.value)
-        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+        for batch in slices(batches, 1000):
             found = pa.array([evidence(x, model) for x in batch.columns[-1].to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], found], [*kept.names, "evidence"])
 
