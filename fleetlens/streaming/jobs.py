@@ -124,12 +124,15 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
     """
     bid = f"b{batch_id}"
     rows = unique_samples(batch)
+    before = st.parts_before(spark, store, "trajectories", bid)
+    if not before:
+        part = st.append(spark, store, "trajectories", rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY), bid)
+        return spark.read.schema(schemas.TRAJECTORIES).parquet(part).withColumn("improved", F.lit(False))
     # Only the logged rows of keys this batch touches matter.  The semi-join
     # filters the log as it is read; adaptive execution broadcasts the
     # batch's keys when they prove small at run time.
     keys = rows.select(*KEY).distinct()
-    logged_before = st.read_parts(spark, "trajectories",
-                                  st.parts_before(spark, store, "trajectories", bid)).where(within(batch, *KEY))
+    logged_before = st.read_parts(spark, "trajectories", before).where(within(batch, *KEY))
     earlier = canonical(logged_before.join(keys, KEY, "left_semi"))
     part = st.published_batch(spark, store, "trajectories", bid)
     if part is None:

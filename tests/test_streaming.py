@@ -14,6 +14,7 @@ from fleetlens.sources import store as st
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs
 from tests.oracle import same_rows
+from tests.test_plans import _plan
 
 
 @pytest.fixture(autouse=True)
@@ -235,3 +236,8 @@ def test_small_files_share_a_batch(spark, odd, monkeypatch, job, table):
         _land(spark, out, c, schema, i)
     job(spark, folder, store=store)
     assert st.applied_marker(spark, store, table) == "0"
+
+
+def test_first_batch_is_not_joined_with_an_empty_log(spark, small, tmp_path):
+    merged = jobs.merge_samples(spark, str(tmp_path), read_table(spark, small, "trajectories"), 0)
+    assert "Join" not in _plan(merged)
