@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from fleetlens.llm import simhash
-from fleetlens.plans import arena, audit, extents, fleet, pairs, proximity, speed, tracks
+from fleetlens.plans import arena, audit, extents, fleet, models, pairs, proximity, speed, tracks
 
 
 def _plan(df) -> str:
@@ -85,3 +85,14 @@ def test_pair_join_sends_one_column_for_the_cell(spark, small, query):
 ])
 def test_ticks_are_not_merged_into_few_tasks(spark, small, query, key):
     assert re.search(rf"hashpartitioning\(robot_id#\d+L, {key}#\d+L, \d+\), REPARTITION_BY_NUM", _plan(query(spark, small)))
+
+
+def test_forecast_does_not_gather_a_track_in_one_task(spark, monkeypatch):
+    samples = spark.createDataFrame([(1, t, float(t), 0.0) for t in range(40)], "robot_id long, tick long, x_coord double, y_coord double")
+    monkeypatch.setattr(models, "damping", lambda *_: 1.0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(models.velocity_forecast(samples))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
