@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.geometry import euclidean
@@ -28,7 +28,8 @@ from fleetlens.functions.ticks import HOUR, SCAN_BUCKET, window_start
 from fleetlens.operators import proximity as prox
 from fleetlens.operators.intervals import in_interval
 from fleetlens.operators.numbering import dense_number
-from fleetlens.operators.samples import unique_samples
+from fleetlens.operators.partitions import spread_by_range
+from fleetlens.operators.samples import unique_samples, valid_rows
 from fleetlens.operators.segments import segments_of
 from fleetlens.plans.common import DEFAULT_PAIR, robot_id_by_name
 from fleetlens.plans.speed import interval_segment_totals
@@ -39,6 +40,7 @@ from fleetlens.sources.tables import read_table
 
 KEY = ["robot_id", "tick"]
 
+CHANGES_SCHEMA = StructType([*schemas.TRAJECTORIES.fields, StructField("improved", BooleanType())])
 EXTENT_SCHEMA = StructType([
     StructField("robot_id", LongType(), False), StructField("max_x", DoubleType()),
     StructField("min_x", DoubleType()), StructField("max_y", DoubleType()),
@@ -120,33 +122,33 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, batch_id: i
 
     A row is logged when its (robot_id, tick) has no logged sample yet
     (``improved`` false) or only ones with a larger trajectory_id
-    (``improved`` true: it replaces the sample analyses used so far).
+    (``improved`` true: it replaces the sample analyses used so far).  The flag
+    is logged too, so the changes are read back without another look at the log.
     """
     bid = f"b{batch_id}"
-    rows = unique_samples(batch)
     before = st.parts_before(spark, store, "trajectories", bid)
-    if not before:
-        part = st.append(spark, store, "trajectories", rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY), bid)
-        return spark.read.schema(schemas.TRAJECTORIES).parquet(part).withColumn("improved", F.lit(False))
-    # Only the logged rows of keys this batch touches matter.  The semi-join
-    # filters the log as it is read; adaptive execution broadcasts the
-    # batch's keys when they prove small at run time.
-    keys = rows.select(*KEY).distinct()
-    logged_before = st.read_parts(spark, "trajectories", before).where(within(batch, *KEY))
-    earlier = canonical(logged_before.join(keys, KEY, "left_semi"))
     part = st.published_batch(spark, store, "trajectories", bid)
     if part is None:
-        old = earlier.select(*KEY, F.col("trajectory_id").alias("_old"))
-        fresh = (rows.join(old, KEY, "left")
-                 .where(F.col("_old").isNull() | (F.col("trajectory_id") < F.col("_old")))
-                 .select("trajectory_id", "robot_id", "tick", "x_coord", "y_coord"))
-        part = st.append(spark, store, "trajectories",
-                         fresh.repartitionByRange(*KEY).sortWithinPartitions(*KEY), bid)
-    logged = spark.read.schema(schemas.TRAJECTORIES).parquet(part)
-    had = earlier.select(*KEY, F.lit(True).alias("improved"))
-    return (logged.join(had, KEY, "left")
-            .select("trajectory_id", "robot_id", "tick", "x_coord", "y_coord",
-                    F.coalesce("improved", F.lit(False)).alias("improved")))
+        if before:
+            rows = unique_samples(batch)
+            # Only the logged rows of keys this batch touches matter.  The semi-join
+            # filters the log as it is read; adaptive execution broadcasts the
+            # batch's keys when they prove small at run time.
+            old = (st.read_parts(spark, "trajectories", before).where(within(batch, *KEY))
+                   .join(rows.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(F.min("trajectory_id").alias("_old")))
+            fresh = (rows.join(old, KEY, "left")
+                     .where(F.col("_old").isNull() | (F.col("trajectory_id") < F.col("_old")))
+                     .select(*schemas.TRAJECTORIES.names, F.col("_old").isNotNull().alias("improved"))
+                     .repartitionByRange(*KEY))
+        else:
+            # One sort serves both the choice of the first stored rows and the order of the log.
+            first = F.row_number().over(Window.partitionBy(*KEY).orderBy("trajectory_id"))
+            fresh = (spread_by_range(valid_rows(batch), *KEY).withColumn("_n", first).where("_n = 1")
+                     .select(*schemas.TRAJECTORIES.names, F.lit(False).alias("improved")))
+        part = st.append(spark, store, "trajectories", fresh.sortWithinPartitions(*KEY), bid)
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(part)
+    # A constant lets Spark leave out all work on improved samples.
+    return changes if before else changes.withColumn("improved", F.lit(False))
 
 
 def _paths(spark, store, checkpoint, name):

@@ -241,3 +241,12 @@ def test_small_files_share_a_batch(spark, odd, monkeypatch, job, table):
 def test_first_batch_is_not_joined_with_an_empty_log(spark, small, tmp_path):
     merged = jobs.merge_samples(spark, str(tmp_path), read_table(spark, small, "trajectories"), 0)
     assert "Join" not in _plan(merged)
+
+
+def test_changes_are_read_back_without_the_log(spark, odd, tmp_path):
+    rows = read_table(spark, odd, "trajectories")
+    late = rows.where("trajectory_id % 3 = 0")
+    jobs.merge_samples(spark, str(tmp_path), late, 0)
+    merged = jobs.merge_samples(spark, str(tmp_path), rows, 1)
+    assert "Join" not in _plan(merged)
+    assert {r.improved for r in merged.select("improved").distinct().collect()} == {True, False}
