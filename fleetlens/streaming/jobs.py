@@ -24,11 +24,11 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 
 from fleetlens import schemas
 from fleetlens.functions.geometry import euclidean
-from fleetlens.functions.ticks import HOUR, SCAN_BUCKET, window_start
+from fleetlens.functions.ticks import HOUR, SCAN_BUCKET, bucket, window_start
 from fleetlens.operators import proximity as prox
 from fleetlens.operators.intervals import in_interval
 from fleetlens.operators.numbering import dense_number
-from fleetlens.operators.partitions import spread_by_range
+from fleetlens.operators.partitions import spread, spread_by_range
 from fleetlens.operators.samples import unique_samples, valid_rows
 from fleetlens.operators.segments import segments_of
 from fleetlens.plans.common import DEFAULT_PAIR, robot_id_by_name
@@ -419,9 +419,14 @@ def stream_interval_totals(spark: SparkSession, path: str, store: str | None = N
             return
         bid = f"b{batch_id}"
         changes = merge_samples(spark, store, batch, batch_id).select(*KEY, "x_coord", "y_coord")
+        before = st.parts_before(spark, store, "trajectories", bid)
+        if not before:
+            ordered = spread(changes.withColumn("bucket", bucket(F.col("tick"), width)), "robot_id", "bucket")
+            first = interval_segment_totals(segments_of(ordered, width), intervals)
+            st.replace_with_marker(spark, store, "totals", first, str(batch_id))
+            return
         robots = changes.select("robot_id").distinct()
-        logged = st.read_parts(spark, "trajectories",
-                               st.parts_before(spark, store, "trajectories", bid)).where(
+        logged = st.read_parts(spark, "trajectories", before).where(
             within(batch, "robot_id")).join(
             robots, "robot_id", "left_semi")
         # Old samples are the logged ones; new ones add the batch's changes.

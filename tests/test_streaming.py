@@ -250,3 +250,9 @@ def test_changes_are_read_back_without_the_log(spark, odd, tmp_path):
     merged = jobs.merge_samples(spark, str(tmp_path), rows, 1)
     assert "Join" not in _plan(merged)
     assert {r.improved for r in merged.select("improved").distinct().collect()} == {True, False}
+
+
+def test_first_interval_totals_compare_no_old_segments(spark, small, monkeypatch):
+    monkeypatch.undo()
+    monkeypatch.setattr(jobs, "touched_ranges", None)
+    _same_rows(jobs.stream_interval_totals(spark, small).collect(), speed.interval_totals(spark, small).collect())
