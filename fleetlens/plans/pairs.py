@@ -13,22 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geometry import euclidean
 from fleetlens.functions.ticks import SCAN_BUCKET
 from fleetlens.operators import graph
 from fleetlens.operators import proximity as prox
 from fleetlens.operators.components import connected_components
 from fleetlens.operators.intervals import in_interval
+from fleetlens.operators.neighbours import nearest_neighbours
+from fleetlens.operators.partitions import spread
 from fleetlens.operators.samples import unique_samples, valid_rows
 from fleetlens.plans.common import SAMPLES_SQL, load
 from fleetlens.session import cut
 
 # Ticks in a presence word; fewer than 63, so that no word is negative.
 WORD = 60
-# Search radii (cm) for nearest neighbours, tried in turn while samples are open, up to 20,000 km.
-NEIGHBOUR_RADII = tuple(64.0 * 32 ** i for i in range(6))
-# Coordinates beyond this many cells of this size (cm) are too large for the finest search grid.
-COARSEST_PLACED = 65536.0
 
 
 def fleet_close(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
@@ -175,52 +172,11 @@ def interval_close_pairs(spark: SparkSession, path: str, eps: float = 1.0) -> Da
             .orderBy("interval_id", "robot_a", "robot_b"))
 
 
-def nearest_neighbours(samples: DataFrame, radii=NEIGHBOUR_RADII) -> DataFrame:
-    """For every sample, the nearest other robot at its tick (ties: smallest id).
-
-    Grid searches with growing radii: a sample is settled in the first
-    round whose nearest candidate lies strictly within the radius, which
-    makes it exact (anything nearer is inside the searched square).  Samples
-    still open after the largest radius, and samples with coordinates the
-    grid cannot place, are finished with a join on the tick.
-    """
-    # Every round reads the samples again, so they are materialised once.
-    s = cut(samples.select("robot_id", "tick", "x_coord", "y_coord"))
-    busy = s.groupBy("tick").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("tick")
-    queries = s.join(busy, "tick", "left_semi")
-    best = F.min(F.struct("distance", "other_id")).alias("b")
-    settled = []
-    pending = cut(queries.where(prox.grid_safe(COARSEST_PLACED)))
-    others = s.where(prox.grid_safe(COARSEST_PLACED))
-    for r in radii:
-        if pending.isEmpty():
-            break
-        cand = prox.square_candidates(pending, others, r)
-        top = cut(cand.groupBy("tick", "robot_id").agg(best))
-        done = top.where(F.col("b.distance") < F.lit(r)).select(
-            "robot_id", "tick", F.col("b.other_id").alias("neighbour_id"),
-            F.col("b.distance").alias("distance"))
-        settled.append(done)
-        pending = cut(pending.join(done, ["robot_id", "tick"], "left_anti"))
-    rest = pending.unionByName(queries.where(~prox.grid_safe(COARSEST_PLACED)))
-    o = s.select("tick", F.col("robot_id").alias("other_id"), F.col("x_coord").alias("bx"),
-                 F.col("y_coord").alias("by"))
-    last = (rest.join(o, "tick").where(F.col("robot_id") != F.col("other_id"))
-            .withColumn("distance", euclidean(F.col("x_coord") - F.col("bx"),
-                                              F.col("y_coord") - F.col("by")))
-            .groupBy("robot_id", "tick").agg(best)
-            .select("robot_id", "tick", F.col("b.other_id").alias("neighbour_id"),
-                    F.col("b.distance").alias("distance")))
-    out = last
-    for d in settled:
-        out = out.unionByName(d)
-    return out
-
-
 def nearest_neighbour_per_tick(spark: SparkSession, path: str) -> DataFrame:
     """For every sample, the nearest other robot logged at the same tick."""
     (traj,) = load(spark, path, "trajectories")
-    return nearest_neighbours(unique_samples(traj)).orderBy("robot_id", "tick")
+    # One shuffle serves both the choice of the first stored rows and the search.
+    return nearest_neighbours(unique_samples(spread(traj, "tick"))).orderBy("robot_id", "tick")
 
 
 def proximity_groups_per_tick(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:

@@ -7,7 +7,9 @@ import random
 
 import pytest
 
-from fleetlens.plans.pairs import nearest_neighbours
+from fleetlens.operators.neighbours import nearest_neighbours
+from fleetlens.plans.pairs import nearest_neighbour_per_tick
+from tests.test_plans import _plan
 
 
 def test_neighbours_at_any_distance(spark):
@@ -22,3 +24,18 @@ def test_neighbours_at_any_distance(spark):
         distances = {other: math.dist(places[r.robot_id, r.tick], p) for (other, tick), p in places.items()
                      if tick == r.tick and other != r.robot_id}
         assert r.distance == pytest.approx(min(distances.values())) == distances[r.neighbour_id]
+
+
+def test_equally_near_and_infinitely_far_neighbours(spark):
+    inf = math.inf
+    places = [(5, 1, 0.0, 0.0), (4, 1, 1.0, 0.0), (3, 1, -1.0, 0.0), (2, 1, 0.0, 1.0),
+              (1, 2, inf, 0.0), (2, 2, inf, 0.0), (3, 2, 7.0, 0.0)]
+    found = nearest_neighbours(spark.createDataFrame(places, "robot_id long, tick long, x_coord double, y_coord double"))
+    got = {(r.tick, r.robot_id): (r.neighbour_id, r.distance) for r in found.collect()}
+    assert got[1, 5] == (2, 1.0)
+    assert got[2, 1] == got[2, 2] == (3, inf) and got[2, 3] == (1, inf)
+
+
+def test_neighbour_search_shuffles_samples_once(spark, small):
+    sent = _plan(nearest_neighbour_per_tick(spark, small)).split("(1) Scan")[-1].count("\nArguments: hashpartitioning(")
+    assert sent == 1
