@@ -30,7 +30,7 @@ WORD = 60
 
 def fleet_close(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
     (traj,) = load(spark, path, "trajectories")
-    return prox.close_pairs(unique_samples(traj), eps)
+    return prox.close_pairs(unique_samples(spread(traj, "tick")), eps)
 
 
 def pair_episodes(close: DataFrame, width: int = SCAN_BUCKET) -> DataFrame:
@@ -165,7 +165,7 @@ def robot_teams(spark: SparkSession, path: str, eps: float = 10.0) -> DataFrame:
 def interval_close_pairs(spark: SparkSession, path: str, eps: float = 1.0) -> DataFrame:
     """Close ticks of each pair inside each target interval."""
     traj, intervals = load(spark, path, "trajectories", "target_intervals")
-    close = prox.close_pairs(unique_samples(traj), eps).select("tick", "robot_a", "robot_b")
+    close = prox.close_pairs(unique_samples(spread(traj, "tick")), eps).select("tick", "robot_a", "robot_b")
     inside = in_interval(close, intervals)
     return (inside.groupBy("interval_id", "robot_a", "robot_b")
             .agg(F.count(F.lit(1)).alias("close_ticks"))
