@@ -132,7 +132,7 @@ def escorts(traj: DataFrame, eps: float = 1.0, min_shared: int = 100, share: flo
     With ``share`` > 0 only pairs that were close at least once can
     qualify, so shared ticks are counted for those pairs alone.
     """
-    close = cut(pair_close_ticks(prox.close_pairs(unique_samples(traj), eps)))
+    close = cut(pair_close_ticks(prox.close_pairs(unique_samples(spread(traj, "tick")), eps)))
     shared = shared_ticks(valid_rows(traj), close if share > 0 else None)
     j = (shared.where(F.col("shared_ticks") >= F.lit(int(min_shared)))
          .join(close, ["robot_a", "robot_b"], "left")
