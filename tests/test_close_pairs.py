@@ -33,7 +33,7 @@ def test_close_pairs_equal_brute_force(spark):
     assert len(got) == len(want) and set(got) == want
 
 
-@pytest.mark.parametrize("query", [pairs.escort_pairs, pairs.proximity_groups_per_tick])
+@pytest.mark.parametrize("query", [pairs.escort_pairs, pairs.contact_reachability, pairs.proximity_groups_per_tick])
 def test_close_pairs_come_from_samples_spread_by_tick(spark, small, monkeypatch, query):
     plans, join = [], prox.close_pairs
     monkeypatch.setattr(prox, "close_pairs", lambda samples, eps: plans.append(_plan(samples)) or join(samples, eps))
