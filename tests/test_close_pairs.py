@@ -33,6 +33,11 @@ def test_close_pairs_equal_brute_force(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+@pytest.mark.parametrize("query", [pairs.all_pairs_episodes])
+def test_samples_are_not_shuffled_by_robot_first(spark, small, query):
+    assert not re.search(r"hashpartitioning\(robot_id#\d+L, tick", _plan(query(spark, small)))
+
+
 @pytest.mark.parametrize("query", [pairs.escort_pairs, pairs.contact_reachability, pairs.proximity_groups_per_tick])
 def test_close_pairs_come_from_samples_spread_by_tick(spark, small, monkeypatch, query):
     plans, join = [], prox.close_pairs
