@@ -33,7 +33,7 @@ def test_close_pairs_equal_brute_force(spark):
     assert len(got) == len(want) and set(got) == want
 
 
-@pytest.mark.parametrize("query", [pairs.all_pairs_episodes])
+@pytest.mark.parametrize("query", [pairs.all_pairs_episodes, pairs.first_contact])
 def test_samples_are_not_shuffled_by_robot_first(spark, small, query):
     assert not re.search(r"hashpartitioning\(robot_id#\d+L, tick", _plan(query(spark, small)))
 
