@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from fleetlens.session import scratch_path
+from fleetlens.session import materialise
 
 #: Characters that separate words, once letters are lower case: ASCII without digits and a-z.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -20,17 +20,6 @@ def read_table(spark: SparkSession, tables_path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_path.rstrip('/')}/{name}.parquet")
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    Later steps read the written table, so a lost executor costs no
-    recomputation and each expensive pass over the texts runs once.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words_of(text: Column) -> Column:
     """The words of a text in order, A-Z in lower case; empty for null.
 

@@ -53,6 +53,11 @@ def test_interval_join_is_an_equi_join(spark, small):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_trips_do_not_repeat_earlier_scans(spark, small):
+    windows = re.findall(r"^\(\d+\) Window", _plan(tracks.robot_trips(spark, small)), re.M)
+    assert 0 < len(windows) <= 12
+
+
 def test_close_pairs_are_joined_once(spark, small):
     joins = lambda query: len(re.findall(r"^\(\d+\) \w+Join", _plan(query(spark, small)), re.M))
     assert joins(pairs.first_contact) == joins(pairs.top_close_pairs) > 0
